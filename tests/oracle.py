@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -38,6 +39,15 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _scalar(v):
+    """Dates as epoch microseconds, so that date and timestamp columns compare."""
+    if isinstance(v, datetime.datetime):
+        return int(pd.Timestamp(v).value // 1000)
+    if isinstance(v, datetime.date):
+        return int(pd.Timestamp(v).value // 1000)
+    return v
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -50,7 +60,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_float_dtype(s):
             out[c] = s.round(9).astype("object")
         else:
-            out[c] = s.astype("object")
+            out[c] = s.map(_scalar).astype("object")
     out = out.where(out.notna(), None)
     return out
 
