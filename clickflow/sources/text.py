@@ -101,3 +101,67 @@ def parse_csv_lines(
         F.col(line_col).alias("line"),
         (~ok).alias("bad"),
     )
+
+
+#: Wire layouts of the headerless CSV logs: (name, kind, required).
+BEHAVIOR_FIELDS = (
+    ("user_id", "bigint", True),
+    ("item_id", "bigint", True),
+    ("category_id", "int", True),
+    ("behavior", "string", False),
+    ("ts", "epoch_s", True),
+)
+AD_CLICK_FIELDS = (
+    ("user_id", "bigint", True),
+    ("ad_id", "bigint", True),
+    ("province", "string", False),
+    ("city", "string", False),
+    ("ts", "epoch_s", True),
+)
+LOGIN_FIELDS = (
+    ("user_id", "bigint", True),
+    ("ip", "string", False),
+    ("event_type", "string", False),
+    ("ts", "epoch_s", True),
+)
+ORDER_FIELDS = (
+    ("order_id", "bigint", True),
+    ("event_type", "string", False),
+    ("tx_id", "string", False),
+    ("ts", "epoch_s", True),
+)
+RECEIPT_FIELDS = (
+    ("tx_id", "string", False),
+    ("pay_channel", "string", False),
+    ("ts", "epoch_s", True),
+)
+
+
+def ingest_behavior_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Behaviour CSV: user_id, item_id, category_id, behavior, epoch seconds."""
+    return parse_csv_lines(lines, BEHAVIOR_FIELDS, line_col)
+
+
+def ingest_ad_click_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Ad-click CSV: user_id, ad_id, province, city, epoch seconds."""
+    return parse_csv_lines(lines, AD_CLICK_FIELDS, line_col)
+
+
+def ingest_login_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Login CSV: user_id, ip, event_type, epoch seconds."""
+    return parse_csv_lines(lines, LOGIN_FIELDS, line_col)
+
+
+def ingest_order_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Order CSV: order_id, event_type, tx_id (empty on creates), epoch seconds."""
+    return parse_csv_lines(lines, ORDER_FIELDS, line_col)
+
+
+def ingest_receipt_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Receipt CSV: tx_id, pay_channel, epoch seconds."""
+    return parse_csv_lines(lines, RECEIPT_FIELDS, line_col)
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    """A folder or file of text lines as a ``line`` column."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
