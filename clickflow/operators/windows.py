@@ -87,27 +87,41 @@ def sliding_counts(
     count_name: str = "count",
     *,
     panes: bool | None = None,
+    min_end: str | None = None,
 ) -> DataFrame:
     """Rows per sliding window and key: ``window_start, window_end, *keys, count``.
 
     ``panes=None`` picks pane pre-aggregation when a row falls into more than
-    ``PANE_FANOUT_THRESHOLD`` windows.
+    ``PANE_FANOUT_THRESHOLD`` windows.  ``min_end`` names a column of epoch
+    microseconds: a row then counts only in the windows that end after it
+    (the windows still open when the row arrives in a stream); null admits
+    every window.
     """
     fanout = _check_sizes(size_s, slide_s)
     use_panes = fanout > PANE_FANOUT_THRESHOLD if panes is None else panes
     slide_us = slide_s * MICROS_PER_SECOND
     size_us = size_s * MICROS_PER_SECOND
-    base = df.select(col_of(ts).alias("_ts"), *keys)
-    if not use_panes:
+    extra = [F.col(min_end).alias("_min_end")] if min_end else []
+    base = df.select(col_of(ts).alias("_ts"), *keys, *extra)
+    if not use_panes and not min_end:
         exploded = expand_sliding(base, "_ts", size_s, slide_s)
         return exploded.groupBy("window_start", "window_end", *keys).agg(F.count(F.lit(1)).alias(count_name))
-    pane_counts = (
-        base.withColumn("_pane", _floor_to(micros("_ts"), slide_us))
-        .groupBy("_pane", *keys)
+    pane = _floor_to(micros("_ts"), slide_us)
+    first_start = pane - F.lit(size_us - slide_us)
+    if min_end:
+        # earliest aligned start whose window ends after _min_end
+        admitted = _floor_to(F.col("_min_end") - F.lit(size_us), slide_us) + F.lit(slide_us)
+        first_start = F.greatest(first_start, F.coalesce(admitted, first_start))
+    grouped = (
+        base.withColumn("_pane", pane)
+        .withColumn("_first", first_start)
+        .where(F.col("_first") <= F.col("_pane"))
+        .groupBy("_pane", "_first", *keys)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    fanned = pane_counts.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(fanout - 1)))).withColumn(
-        "_start", F.col("_pane") - F.col("_k").cast("long") * F.lit(slide_us)
+    steps = F.sequence(F.lit(0).cast("long"), ((F.col("_pane") - F.col("_first")) / F.lit(slide_us)).cast("long"))
+    fanned = grouped.withColumn("_k", F.explode(steps)).withColumn(
+        "_start", F.col("_pane") - F.col("_k") * F.lit(slide_us)
     )
     return (
         fanned.groupBy("_start", *keys)

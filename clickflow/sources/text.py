@@ -31,13 +31,14 @@ def bad_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("bad")).select("line")
 
 
-def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_access_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Parse web access lines.
 
     A line is trimmed, then split on single spaces.  Field 0 is the ip, 2 the
     user name, 3 the UTC time, 5 the method and 6 the url; the zone (field 4)
     is ignored because the clock field is already UTC.  Lines with fewer than
-    7 fields or an unparseable or impossible time are bad.
+    7 fields or an unparseable or impossible time are bad.  Columns named in
+    ``keep`` pass through unchanged.
     """
     text = strip(F.col(line_col))
     parts = F.split(text, " ")
@@ -52,6 +53,7 @@ def parse_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.when(~bad, F.get(parts, 6)).alias("url"),
         F.col(line_col).alias("line"),
         bad.alias("bad"),
+        *keep,
     )
 
 
