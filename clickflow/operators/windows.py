@@ -8,17 +8,18 @@ A sliding window of ``size`` and ``slide`` puts every row into
 times before aggregating, which costs 720 copies of every ad click for a
 1-hour window sliding by 5 seconds.  For large fan-outs the counts are built
 from *panes* (Li et al., "No Pane, No Gain", SIGMOD Record 2005): rows are
-first counted per slide-sized pane and key with map-side partial aggregation,
-and only the pane counts are fanned out to the windows that contain them.  The
-fan-out then scales with the number of non-empty panes, which is bounded by
-the time span times the keys, not by the number of rows.
+first counted per slide-sized pane and key with map-side partial aggregation.
+The pane counts are then turned into window counts with a difference array
+over window starts (see ``_windows_from_spans``), so no pane is copied into
+each of its windows; the work after the pane counts is proportional to the
+number of output rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.timefmt import MICROS_PER_SECOND, col_of, micros
@@ -119,17 +120,36 @@ def sliding_counts(
         .groupBy("_pane", "_first", *keys)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    steps = F.sequence(F.lit(0).cast("long"), ((F.col("_pane") - F.col("_first")) / F.lit(slide_us)).cast("long"))
-    fanned = grouped.withColumn("_k", F.explode(steps)).withColumn(
-        "_start", F.col("_pane") - F.col("_k") * F.lit(slide_us)
+    return _windows_from_spans(grouped, keys, slide_us, size_us, count_name)
+
+
+def _windows_from_spans(grouped: DataFrame, keys: Sequence[str], slide_us: int, size_us: int, count_name: str) -> DataFrame:
+    """Window counts from groups that add ``_n`` to the starts ``[_first, _pane]``.
+
+    A difference array over window starts: each group adds ``+n`` at its
+    first start and ``-n`` one slide after its last.  A running sum per key
+    gives the count of every stretch of starts between two changes, and only
+    stretches with a positive count are expanded to their windows.  The work
+    is proportional to the output, not to output times the fan-out; the
+    running sum sees two rows per non-empty pane of a key, a number bounded by
+    the time span, not by the number of events.
+    """
+    deltas = grouped.select(*keys, F.col("_first").alias("_t"), F.col("_n").alias("_d")).unionByName(
+        grouped.select(*keys, (F.col("_pane") + F.lit(slide_us)).alias("_t"), (-F.col("_n")).alias("_d"))
     )
-    return (
-        fanned.groupBy("_start", *keys)
-        .agg(F.sum("_n").alias(count_name))
-        .select(
-            F.timestamp_micros("_start").alias("window_start"),
-            F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
-            *keys,
-            count_name,
-        )
+    changes = deltas.groupBy(*keys, "_t").agg(F.sum("_d").alias("_d"))
+    along = Window.partitionBy(*keys).orderBy("_t") if keys else Window.orderBy("_t")
+    stretches = (
+        changes.withColumn("_v", F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_next", F.lead("_t").over(along))
+        .where(F.col("_v") > 0)
+    )
+    starts = F.sequence(F.col("_t"), F.col("_next") - F.lit(slide_us), F.lit(slide_us))
+    return stretches.select(
+        F.explode(starts).alias("_start"), *keys, F.col("_v").cast("long").alias(count_name)
+    ).select(
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
+        *keys,
+        count_name,
     )
