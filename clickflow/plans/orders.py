@@ -174,7 +174,7 @@ FROM ({_FIRSTS}) WHERE create_ts IS NOT NULL AND (pay_ts IS NULL OR pay_ts >= cr
 
 ORDER_SETTLEMENT_SQL = f"""
 WITH s AS ({ORDER_PAYMENT_STATUS_SQL}),
-t AS (SELECT order_id, arg_min(tx_id, (ts, seq)) AS tx_id FROM {_ORDERS} WHERE event_type = 'pay' GROUP BY order_id),
+t AS (SELECT order_id, arg_min_null(tx_id, (ts, seq)) AS tx_id FROM {_ORDERS} WHERE event_type = 'pay' GROUP BY order_id),
 r AS (SELECT tx_id, min(ts) AS receipt_ts FROM receipt_log GROUP BY tx_id)
 SELECT s.order_id, s.status, t.tx_id, r.receipt_ts, r.receipt_ts IS NOT NULL AS settled
 FROM s JOIN t ON s.order_id = t.order_id LEFT JOIN r ON r.tx_id = t.tx_id AND t.tx_id <> ''
@@ -189,9 +189,9 @@ WHERE p.event_type = 'pay' AND p.tx_id IS NOT NULL AND p.tx_id <> ''
 """
 
 _RECONCILE = f"""
-WITH p AS (SELECT tx_id, arg_min(order_id, (ts, seq)) AS order_id, min(ts) AS pay_ts FROM {_ORDERS}
+WITH p AS (SELECT tx_id, arg_min_null(order_id, (ts, seq)) AS order_id, min(ts) AS pay_ts FROM {_ORDERS}
            WHERE event_type = 'pay' AND tx_id IS NOT NULL AND tx_id <> '' GROUP BY tx_id),
-r AS (SELECT tx_id, min(ts) AS receipt_ts, arg_min(pay_channel, (ts, seq)) AS pay_channel FROM {_RECEIPTS} GROUP BY tx_id),
+r AS (SELECT tx_id, min(ts) AS receipt_ts, arg_min_null(pay_channel, (ts, seq)) AS pay_channel FROM {_RECEIPTS} GROUP BY tx_id),
 j AS (SELECT coalesce(p.tx_id, r.tx_id) AS tx_id, order_id, pay_ts, receipt_ts, pay_channel,
              pay_ts IS NOT NULL AND receipt_ts IS NOT NULL AND {{close}} AS ok
       FROM p FULL OUTER JOIN r ON p.tx_id = r.tx_id)
