@@ -230,9 +230,9 @@ def read_visitor_table(spark: SparkSession, table: str) -> DataFrame:
 # Detectors -----------------------------------------------------------------
 
 
-def _login_events(logins: DataFrame, fails_only: bool = False) -> DataFrame:
-    marked = logins.withColumn("fail", is_login_fail("event_type"))
-    return marked.where(F.col("fail")) if fails_only else marked
+def _login_events(logins: DataFrame) -> DataFrame:
+    """Logins with a ``fail`` flag.  Every event is kept, since every event moves event time on."""
+    return logins.withColumn("fail", is_login_fail("event_type"))
 
 
 _LOGIN_FIELDS = ["ip", "event_type", "fail"]
@@ -252,7 +252,7 @@ def login_fail_bursts_stream_frame(logins: DataFrame, within_s: float = 2, delay
 
 def login_fail_burst_heads_stream_frame(logins: DataFrame, within_s: float = 2, delay_s: float = 3) -> DataFrame:
     machine = AnchoredBursts(int(within_s * MICROS_PER_SECOND), interrupted_by_others=False)
-    bursts = run_in_order(_login_events(logins, fails_only=True), ["user_id"], machine, _LOGIN_FIELDS, delay_s=delay_s)
+    bursts = run_in_order(_login_events(logins), ["user_id"], machine, _LOGIN_FIELDS, delay_s=delay_s)
     return bursts.select("user_id", F.col("head_ip").alias("ip"), F.col("head_event_type").alias("event_type"), F.timestamp_micros("first_fail_us").alias("ts"))
 
 
@@ -262,8 +262,9 @@ def start_login_alerts(frame: DataFrame, out: str, checkpoint: str, **trigger) -
 
 
 def _order_events(orders: DataFrame) -> DataFrame:
+    """Order events with ``kind`` create, pay or other; others only move event time on."""
     kind = F.when(event_is("event_type", "create"), F.lit("create")).when(event_is("event_type", "pay"), F.lit("pay"))
-    return orders.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    return orders.withColumn("kind", F.coalesce(kind, F.lit("other")))
 
 
 def order_timeout_pattern_stream_frame(orders: DataFrame, limit_s: float = 15, delay_s: float = 0) -> DataFrame:
@@ -283,9 +284,7 @@ def order_payment_status_stream_frame(
     orders: DataFrame, timeout_s: float = 15 * 60, retention_s: float = RETENTION_S, delay_s: float = 0
 ) -> DataFrame:
     """Status changes of orders; all accepted events count towards the retention clock."""
-    kinds = orders.withColumn(
-        "kind", F.when(event_is("event_type", "create"), "create").when(event_is("event_type", "pay"), "pay").otherwise("other")
-    )
+    kinds = _order_events(orders)
     machine = PaymentStatus(int(timeout_s * MICROS_PER_SECOND), int(retention_s * MICROS_PER_SECOND))
     changes = run_in_order(kinds, ["order_id"], machine, ["kind"], delay_s=delay_s, output_mode="update")
     return changes.select("order_id", "status", *_us_to_ts("create_us", "pay_us"), "revision")

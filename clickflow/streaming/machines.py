@@ -52,7 +52,8 @@ class AnchoredBursts:
 
     A burst closes when event time passes its end; it is reported when it
     holds at least two fails.  With ``interrupted_by_others`` any other event
-    inside the burst cancels it.  Feed only fails to get bursts over fails.
+    inside the burst cancels it; without, other events are ignored, which
+    gives the bursts over fails alone.
     """
 
     output_schema = _schema(

@@ -3,6 +3,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the package when they run the streaming state machines.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYTHONPATH")) if p)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
