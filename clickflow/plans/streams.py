@@ -23,7 +23,7 @@ from clickflow.operators.arrival import drop_late, with_min_window_end
 from clickflow.operators.orders import first_pay_after_create, payment_status
 from clickflow.operators.ranking import top_n_per_window
 from clickflow.operators.reconcile import interval_match, pays_of, reconcile
-from clickflow.operators.visitors import window_distinct, with_bitmap_offset
+from clickflow.operators.visitors import arrival_running_bitmap_visitors, window_distinct, with_bitmap_offset
 from clickflow.operators.windows import sliding_counts, with_tumbling_window
 from clickflow.plans import logins as login_jobs
 from clickflow.plans.ads import AD_SLIDE_S, AD_WINDOW_S, province_counts_of
@@ -128,11 +128,11 @@ def page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-def _admitted_hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def _admitted_hourly_views(spark: SparkSession, data_dir: str, *, keep_arrival: bool = False) -> DataFrame:
     rows = with_min_window_end(_table(spark, data_dir, "behavior_log"), ORDERED)
     views = with_tumbling_window(rows.where(is_view("behavior")), "ts", VISITOR_WINDOW_S)
     admitted = F.col(MIN_END).isNull() | (F.unix_micros("window_end") > F.col(MIN_END))
-    return views.where(admitted).select("user_id", "ts")
+    return views.where(admitted).select("user_id", "ts", *([ARRIVAL] if keep_arrival else []))
 
 
 def unique_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +144,12 @@ def unique_visitors_bitmap_stream(spark: SparkSession, data_dir: str) -> DataFra
     return window_distinct(views, "ts", VISITOR_WINDOW_S, "offset", "visitors")
 
 
+def unique_visitors_running_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every admitted view, its hour's bitmap visitor count over the views that arrived so far."""
+    views = _admitted_hourly_views(spark, data_dir, keep_arrival=True)
+    return arrival_running_bitmap_visitors(views, VISITOR_WINDOW_S)
+
+
 def _logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_late(_table(spark, data_dir, "login_log"), LOGIN_DELAY_S)
 
