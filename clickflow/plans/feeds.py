@@ -2,6 +2,8 @@
 
 * ``decode_user_actions``: topic messages to typed behaviour rows, once per
   delivered offset, bad messages quarantined.
+* ``quarantined_user_actions``: the quarantine itself: one row per message
+  position that does not decode, with its raw value.
 * ``parse_access_log``: raw access lines to typed requests.
 * ``export_actions_json`` / ``export_behavior_csv``: behaviour rows in the
   feeder formats, for a topic or a text folder.
@@ -20,7 +22,7 @@ from clickflow.operators.windows import sliding_counts
 from clickflow.session import use_utc
 from clickflow.sinks.export import action_messages_json, behavior_csv_lines
 from clickflow.sinks.tables import save_purchase_counts
-from clickflow.sources.messages import decode_actions, good_actions
+from clickflow.sources.messages import decode_actions, good_actions, quarantined
 from clickflow.sources.tables import read_table
 from clickflow.sources.text import good_rows, parse_access_lines
 
@@ -35,6 +37,12 @@ def decode_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_actions(decode_actions(read_table(spark, data_dir, "action_messages")))
 
 
+def quarantined_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message positions that do not decode, with their raw value, for inspection and replay."""
+    use_utc(spark)
+    return quarantined(decode_actions(read_table(spark, data_dir, "action_messages")))
+
+
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed request rows from raw access lines; bad lines left out."""
     use_utc(spark)

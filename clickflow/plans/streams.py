@@ -116,8 +116,8 @@ def ad_clicks_capped_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return province_counts_of(passed_clicks(_capped_clicks(spark, data_dir), CLICK_CAP))
 
 
-def ad_clicks_capped_stream_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blacklist side output of the capped click stream."""
+def ad_blacklist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blacklist side output of the capped click stream: ad_blacklist over the clicks that are not late."""
     return blacklist(_capped_clicks(spark, data_dir), CLICK_CAP)
 
 

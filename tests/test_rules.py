@@ -3,7 +3,7 @@
 import pandas as pd
 
 from clickflow.functions.hashing import bitmap_offset
-from clickflow.plans import ads, feeds, leaderboards, logins, orders
+from clickflow.plans import ads, feeds, leaderboards, logins, orders, streams
 from tests.tables import at, secs, write_tables
 
 
@@ -196,10 +196,7 @@ def test_user_action_messages(spark, tmp_path):
     d = write_tables(tmp_path, action_messages=rows)
     good = feeds.decode_user_actions(spark, d)
     assert _rows(good, "kafka_partition", "kafka_offset", "user_id", "behavior") == [(0, 0, 1, "buy"), (0, 1, 7, "rebuy"), (0, 4, 1, "Buy"), (0, 5, 1, "buy_intent")]
-    from clickflow.sources.messages import decode_actions, quarantined
-    from clickflow.sources.tables import read_table
-
-    bad = _rows(quarantined(decode_actions(read_table(spark, d, "action_messages"))), "kafka_partition", "kafka_offset")
+    bad = _rows(feeds.quarantined_user_actions(spark, d), "kafka_partition", "kafka_offset")
     assert bad == [(0, 2), (0, 3), (0, 6), (1, 0), (1, 1), (1, 2)]
 
 
@@ -224,3 +221,14 @@ def test_empty_input(spark, tmp_path):
     assert orders.reconcile_transactions(spark, d).count() == 0
     assert ads.ad_clicks_by_province(spark, d).count() == 0
     assert isinstance(pd.Timestamp(0), pd.Timestamp)
+
+
+def test_blacklist_side_output_of_the_stream_drops_late_clicks(spark, tmp_path):
+    # Made-up clicks: 101 in time order, then one click from before them that
+    # arrives last and is late for an ordered stream.
+    rows = [(1, 9, "north", "alpha", at(1000 + t)) for t in range(101)] + [(1, 9, "north", "alpha", at(990))]
+    d = write_tables(tmp_path, ad_clicks=rows)
+    batch = ads.ad_blacklist(spark, d).collect()
+    stream = streams.ad_blacklist_stream(spark, d).collect()
+    assert [(r.click_count, secs(r.blocked_ts)) for r in batch] == [(102, 1099)]
+    assert [(r.click_count, secs(r.blocked_ts)) for r in stream] == [(101, 1100)]
