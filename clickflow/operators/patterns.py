@@ -16,10 +16,11 @@ window function expresses.  The work is cut exactly: a gap longer than
 always starts a fresh burst, so the events split into *clusters* of
 back-to-back members that can be folded independently.  Cluster ids come
 from the stitched scans in ``clickflow.operators.sequence``; single-member
-clusters are discarded before any Python runs, and each remaining cluster is
-folded with ``applyInPandas`` in ``O(bursts * log n)`` using binary search.
-A cluster is one uninterrupted stretch of retries, bounded by how fast a
-client can retry, not by the size of the table.
+clusters are discarded before any Python runs, and the remaining clusters are
+shuffled by id, sorted inside each partition and folded in one streaming
+``mapInPandas`` pass, ``O(bursts * log n)`` with binary search.  An open
+burst is carried across Arrow batches as a few numbers, so a cluster of any
+length folds in constant memory.
 """
 
 from __future__ import annotations
@@ -60,12 +61,11 @@ def adjacent_pairs(
     return paired.where(cond)
 
 
-def _burst_schema(key: str) -> T.StructType:
+def _burst_schema(key_field: T.StructField, carry: Sequence[T.StructField]) -> T.StructType:
     return T.StructType(
         [
-            T.StructField(key, T.LongType()),
-            T.StructField("_head_file", T.StringType()),
-            T.StructField("_head_row", T.LongType()),
+            key_field,
+            *carry,
             T.StructField("first_us", T.LongType()),
             T.StructField("last_us", T.LongType()),
             T.StructField("fail_count", T.LongType()),
@@ -73,29 +73,70 @@ def _burst_schema(key: str) -> T.StructType:
     )
 
 
-def _fold_cluster(key: str, within_us: int, min_count: int, cancel: bool):
-    """Greedy anchored bursts of one cluster of members, in (ts, arrival) order."""
+_CLUSTER = ["_cl_us", "_cl_file", "_cl_row"]
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "_file", "_row"], kind="stable")
-        ts = pdf["_us"].to_numpy(dtype=np.int64)
-        files = pdf["_file"].to_numpy()
-        rows_ = pdf["_row"].to_numpy(dtype=np.int64)
-        end_us = pdf["_end_us"].iloc[-1]
-        end_other = bool(pdf["_end_other"].iloc[-1]) and cancel and not pd.isna(end_us)
-        key_value = pdf[key].iloc[0]
-        out = []
-        i, n = 0, len(ts)
-        while i < n:
-            limit = ts[i] + within_us
-            j = int(np.searchsorted(ts, limit, side="right"))
-            cancelled = end_other and j == n and int(end_us) <= limit
-            if j - i >= min_count and not cancelled:
-                out.append((key_value, files[i], rows_[i], ts[i], ts[j - 1], j - i))
-            i = j
-        return pd.DataFrame(out, columns=[key, "_head_file", "_head_row", "first_us", "last_us", "fail_count"])
 
-    return fold
+def _fold_sorted(key: str, carry: Sequence[str], within_us: int, min_count: int, cancel: bool):
+    """Greedy anchored bursts over member rows sorted by cluster, then (ts, arrival).
+
+    Runs over a partition's Arrow batches in order.  Inside a batch each
+    cluster is cut with binary search; a burst still open at the end of a
+    batch is carried to the next one as a few numbers, so memory stays
+    constant however long a cluster is.  The last burst of a cluster is
+    cancelled when a non-member follows the cluster inside the burst.
+    """
+    columns = [key, *carry, "first_us", "last_us", "fail_count"]
+
+    def run(batches):
+        state = None  # the open burst: cluster id, head row, anchor, count, last, end fields
+
+        def close(st, out):
+            cancelled = cancel and st["end_other"] and st["end_us"] is not None and st["end_us"] <= st["anchor"] + within_us
+            if st["count"] >= min_count and not cancelled:
+                out.append({**st["head"], "first_us": st["anchor"], "last_us": st["last"], "fail_count": st["count"]})
+
+        for pdf in batches:
+            out: list[dict] = []
+            if len(pdf):
+                ids = pdf[_CLUSTER]
+                starts = np.flatnonzero((ids != ids.shift()).any(axis=1).to_numpy())
+                bounds = list(starts) + [len(pdf)]
+                us_all = pdf["_us"].to_numpy(dtype=np.int64)
+                for lo, hi in zip(bounds[:-1], bounds[1:]):
+                    cid = tuple(ids.iloc[lo])
+                    ts = us_all[lo:hi]
+                    end_us = pdf["_end_us"].iloc[hi - 1]
+                    end = {"end_us": None if pd.isna(end_us) else int(end_us), "end_other": bool(pdf["_end_other"].iloc[hi - 1])}
+                    i, n = 0, hi - lo
+                    if state is not None and state["cid"] != cid:
+                        close(state, out)
+                        state = None
+                    if state is not None:
+                        j = int(np.searchsorted(ts, state["anchor"] + within_us, side="right"))
+                        if j:
+                            state["count"] += j
+                            state["last"] = int(ts[j - 1])
+                        state.update(end)
+                        if j == n:
+                            continue
+                        close(state, out)
+                        state, i = None, j
+                    while i < n:
+                        j = int(np.searchsorted(ts, ts[i] + within_us, side="right"))
+                        head = {c: pdf[c].iloc[lo + i] for c in (key, *carry)}
+                        burst = {"cid": cid, "head": head, "anchor": int(ts[i]), "count": j - i, "last": int(ts[j - 1]), **end}
+                        if j == n:
+                            state = burst
+                            break
+                        close(burst, out)
+                        i = j
+            yield pd.DataFrame(out, columns=columns)
+        if state is not None:
+            out = []
+            close(state, out)
+            yield pd.DataFrame(out, columns=columns)
+
+    return run
 
 
 def anchored_bursts(
@@ -109,10 +150,11 @@ def anchored_bursts(
 ) -> DataFrame:
     """Bursts of member events; one row per reported burst.
 
-    Returns the opening event's columns plus ``first_ts``, ``last_ts`` and
-    ``fail_count``.  ``events`` needs ``ts`` and ``arrival``; ``key`` must be
-    a bigint column.  Without ``interrupted_by_others`` non-members are
-    ignored entirely.
+    Returns the opening event's columns (without ``arrival``) plus
+    ``first_ts``, ``last_ts`` and ``fail_count``.  ``events`` needs ``ts``
+    and ``arrival``.  Without ``interrupted_by_others`` non-members are
+    ignored entirely.  Clusters are shuffled by their id and folded in
+    sorted order with ``mapInPandas``, one pass per partition.
     """
     within_us = int(within_s * MICROS_PER_SECOND)
     flagged = events.withColumn("_member", member)
@@ -129,10 +171,14 @@ def anchored_bursts(
     # a cluster is named by its first member's time and arrival position
     seq = seq.withColumn("_start", F.when(starts, F.struct(F.col("_us").alias("us"), F.col(ARRIVAL).alias("at"))))
     seq = fill_forward(seq, [key], order, "_start", "_cluster")
-    members = seq.where(F.col("_member"))
-    sizes = members.groupBy(key, "_cluster").agg(F.count(F.lit(1)).alias("_size"))
-    multi = members.join(sizes.where(F.col("_size") >= min_count), [key, "_cluster"], "left_semi")
-    inputs = multi.select(
+    continues = F.col("_member") & ~starts
+    next_continues = F.coalesce(F.col("next__member"), F.lit(False)) & (
+        (F.unix_micros("next_ts") - F.col("_us")) <= F.lit(within_us)
+    )
+    # a cluster of one member holds no burst: drop it without a shuffle
+    members = seq.where(F.col("_member") & (continues | next_continues))
+    carry = [c for c in events.columns if c not in (key, ARRIVAL)]
+    inputs = members.select(
         key,
         F.col("_cluster.us").alias("_cl_us"),
         F.col("_cluster.at.file").alias("_cl_file"),
@@ -142,16 +188,14 @@ def anchored_bursts(
         F.col(ARRIVAL + ".row").alias("_row"),
         F.unix_micros("next_ts").alias("_end_us"),
         F.coalesce(~F.col("next__member"), F.lit(False)).alias("_end_other"),
+        *carry,
     )
-    heads = inputs.groupBy(key, "_cl_us", "_cl_file", "_cl_row").applyInPandas(
-        _fold_cluster(key, within_us, min_count, interrupted_by_others), _burst_schema(key)
+    sorted_runs = inputs.repartition(key, *_CLUSTER).sortWithinPartitions(key, *_CLUSTER, "_us", "_file", "_row")
+    fields = {f.name: f for f in events.schema.fields}
+    bursts = sorted_runs.mapInPandas(
+        _fold_sorted(key, carry, within_us, min_count, interrupted_by_others),
+        _burst_schema(fields[key], [fields[c] for c in carry]),
     )
-    opened = members.join(
-        heads,
-        (members[key] == heads[key])
-        & (members[ARRIVAL + ".file"] == heads["_head_file"])
-        & (members[ARRIVAL + ".row"] == heads["_head_row"]),
-    ).drop(heads[key])
-    return opened.withColumn("first_ts", F.timestamp_micros("first_us")).withColumn(
+    return bursts.withColumn("first_ts", F.timestamp_micros("first_us")).withColumn(
         "last_ts", F.timestamp_micros("last_us")
     )

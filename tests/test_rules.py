@@ -232,3 +232,48 @@ def test_blacklist_side_output_of_the_stream_drops_late_clicks(spark, tmp_path):
     stream = streams.ad_blacklist_stream(spark, d).collect()
     assert [(r.click_count, secs(r.blocked_ts)) for r in batch] == [(102, 1099)]
     assert [(r.click_count, secs(r.blocked_ts)) for r in stream] == [(101, 1100)]
+
+
+def test_bursts_fold_across_batches(spark, tmp_path):
+    # Made-up logins: one user failing in long stretches, with successes and
+    # gaps, folded with Arrow batches of two rows so bursts cross batches.
+    times, kinds = [], []
+    t = 0.0
+    for i in range(120):
+        t += [0.5, 0.7, 2.5, 0.1, 1.9][i % 5]
+        times.append(t)
+        kinds.append("success" if i % 17 == 16 else "fail")
+    rows = [(7, "10.0.0.1", k, at(s)) for s, k in zip(times, kinds)]
+    d = write_tables(tmp_path, login_log=rows)
+
+    def brute(interrupted):
+        out, i = [], 0
+        ev = [(s, k == "fail") for s, k in zip(times, kinds)]
+        while i < len(ev):
+            if not ev[i][1]:
+                i += 1
+                continue
+            t0, n, last, j, cancelled = ev[i][0], 0, None, i, False
+            while j < len(ev) and ev[j][0] <= t0 + 2:
+                if ev[j][1]:
+                    n, last = n + 1, ev[j][0]
+                elif interrupted:
+                    cancelled = True
+                    break
+                j += 1
+            if n >= 2 and not cancelled:
+                out.append((round(t0, 3), round(last, 3), n))
+            i = j if not cancelled else j + 1
+        return out
+
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = [(round(secs(r.first_fail_ts), 3), round(secs(r.last_fail_ts), 3), r.fail_count) for r in logins.login_fail_bursts(spark, d).collect()]
+        heads = [round(secs(r.ts), 3) for r in logins.login_fail_burst_heads(spark, d).collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert sorted(got) == brute(True)
+    only_fails = [(s, k) for s, k in zip(times, kinds) if k == "fail"]
+    times, kinds = [s for s, _ in only_fails], [k for _, k in only_fails]
+    assert sorted(heads) == [b[0] for b in brute(False)]
