@@ -73,6 +73,21 @@ def route_batches(paths: dict[str, str], column: str, transform: Callable[[DataF
     return write
 
 
+def jdbc_batches(url: str, table: str, properties: dict[str, str], transform: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer appending each micro-batch to a JDBC table with its ``batch`` id.
+
+    JDBC appends cannot replace what a failed attempt wrote, so every row
+    carries its batch id: readers keep the rows of each id once (or the
+    table has a unique key including it), which makes retries harmless.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = transform(batch) if transform else batch
+        out.withColumn(BATCH, F.lit(batch_id).cast("long")).write.jdbc(url, table, mode="append", properties=properties)
+
+    return write
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Everything a batch writer wrote below ``path``, with its ``batch`` column."""
     reader = spark.read

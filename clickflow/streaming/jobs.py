@@ -26,14 +26,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from clickflow.functions.events import event_is, is_login_fail, is_not_uninstall, is_purchase, is_view
 from clickflow.functions.hashing import bitmap_offset
 from clickflow.functions.timefmt import MICROS_PER_SECOND, bound_text, utc_day
 from clickflow.operators.ranking import top_n_per_window
 from clickflow.operators.reconcile import pays_of
-from clickflow.operators.windows import tumbling_start
+from clickflow.operators.arrival import CHUNK_ROWS
+from clickflow.operators.running import running_total
+from clickflow.operators.windows import tumbling_start, with_tumbling_window
 from clickflow.sources.messages import POSITION, decode_values
+from clickflow.sources.tables import ARRIVAL
 from clickflow.sources.text import parse_access_lines
 from clickflow.streaming import io
 from clickflow.streaming.machines import AdjacentFails, AnchoredBursts, CreateThenPay, DailyCap, FirstPayAndReceipt, PaymentStatus
@@ -103,17 +107,48 @@ def decoded_actions_stream(messages: DataFrame, redelivery_s: float = REDELIVERY
     return decode_values(once, keep=["kafka_ts"])
 
 
-def start_hot_items_bought(
-    messages: DataFrame, out: str, quarantine: str, checkpoint: str, *, n: int = 3, delay_s: float = 10, **trigger
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Purchase leaderboard per closed window to ``out``; bad messages to ``quarantine``."""
+#: Columns of the decoded user-action table written by ``start_decode_actions``.
+ACTION_SCHEMA = StructType(
+    [
+        StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()),
+        StructField("user_id", LongType()),
+        StructField("item_id", LongType()),
+        StructField("category_id", IntegerType()),
+        StructField("behavior", StringType()),
+        StructField("ts", TimestampType()),
+        StructField("kafka_ts", TimestampType()),
+    ]
+)
+
+
+def start_decode_actions(messages: DataFrame, actions: str, quarantine: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Decode topic messages once per position into ``actions``; undecodable ones go to ``quarantine``.
+
+    Copies are dropped against a watermark on the message time, which is why
+    decoding is its own query: the leaderboards that read ``actions`` put
+    their watermark on the event time instead.
+    """
     decoded = decoded_actions_stream(messages)
-    buys = decoded.where(~F.col("bad") & is_purchase("behavior")).select("item_id", "ts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            good = batch.where(~F.col("bad")).select(*[f.name for f in ACTION_SCHEMA.fields])
+            good.write.mode("overwrite").parquet(io.batch_folder(actions, batch_id))
+            bad = batch.where(F.col("bad")).select(*POSITION, "value")
+            bad.write.mode("overwrite").parquet(io.batch_folder(quarantine, batch_id))
+        finally:
+            batch.unpersist()
+
+    return io.start(decoded, write, checkpoint, **trigger)
+
+
+def start_hot_items_bought(actions: DataFrame, out: str, checkpoint: str, *, n: int = 3, delay_s: float = 10, **trigger) -> StreamingQuery:
+    """Purchase leaderboard per closed window from a stream of decoded actions (``ACTION_SCHEMA``)."""
+    buys = actions.where(is_purchase("behavior")).select("item_id", "ts")
     counts = sliding_counts_stream(buys, "ts", HOUR_S, 300, ["item_id"], "buy_count", delay_s)
-    board = io.start(counts, io.append_batches(out, _ranked("item_id", "buy_count", n)), f"{checkpoint}/board", **trigger)
-    bad = decoded.where(F.col("bad")).select(*POSITION, "value")
-    kept = io.start(bad, io.append_batches(quarantine), f"{checkpoint}/quarantine", **trigger)
-    return board, kept
+    return io.start(counts, io.append_batches(out, _ranked("item_id", "buy_count", n)), checkpoint, **trigger)
 
 
 def start_hot_urls(lines: DataFrame, out: str, checkpoint: str, *, n: int = 5, delay_s: float = 0.04, **trigger) -> StreamingQuery:
@@ -227,6 +262,55 @@ def read_visitor_table(spark: SparkSession, table: str) -> DataFrame:
     return latest.select("window_start", "window_end", "visitors")
 
 
+def _running_visitors_writer(out: str, seen: str):
+    """Per micro-batch: each view with its hour's bitmap visitor count so far, in arrival order.
+
+    ``seen`` keeps the (hour, offset) pairs first seen by each batch.  A batch
+    reads only the pairs of earlier batches for its own hours, so a retried
+    batch recomputes the same rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        views = with_tumbling_window(batch, "ts", HOUR_S).select(
+            "window_start", "window_end", "ts", "user_id", bitmap_offset("user_id").alias("offset"),
+            F.struct(F.col("_file").alias("file"), F.col("_row").alias("row")).alias(ARRIVAL),
+        )
+        hours = views.select("window_start").distinct()
+        if batch_id > 0 and _exists(spark, seen):
+            prior = spark.read.parquet(seen).where(F.col(io.BATCH) < batch_id).join(hours, "window_start", "left_semi")
+            prior = prior.select("window_start", "offset")
+        else:
+            prior = spark.createDataFrame([], "window_start timestamp, offset long")
+        base = prior.groupBy("window_start").agg(F.count(F.lit(1)).alias("_base"))
+        firsts = (
+            views.groupBy("window_start", "offset").agg(F.min(ARRIVAL).alias(ARRIVAL))
+            .join(prior, ["window_start", "offset"], "left_anti")
+            .withColumn("_new", F.lit(1))
+        )
+        flagged = views.join(firsts, ["window_start", "offset", ARRIVAL], "left").withColumn("_new", F.coalesce("_new", F.lit(0)))
+        chunk = F.struct(F.col(ARRIVAL + ".file"), F.floor(F.col(ARRIVAL + ".row") / F.lit(CHUNK_ROWS)))
+        running = running_total(flagged, ["window_start"], [ARRIVAL], "_new", "_so_far", chunk)
+        result = running.join(base, "window_start", "left").select(
+            "window_start", "window_end", "ts", "user_id",
+            (F.col("_so_far") + F.coalesce("_base", F.lit(0))).alias("visitors_so_far"),
+        )
+        result.write.mode("overwrite").parquet(io.batch_folder(out, batch_id))
+        firsts.select("window_start", "offset").write.mode("overwrite").parquet(io.batch_folder(seen, batch_id))
+
+    return write
+
+
+def start_unique_visitors_running(behavior: DataFrame, out: str, seen: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """After every page view, emit its hour's bitmap visitor count so far.
+
+    Counts follow arrival order: a view counts the distinct offsets among
+    its hour's views that arrived up to it, in this or earlier batches.
+    """
+    views = behavior.where(is_view("behavior")).select("user_id", "ts", "_file", "_row")
+    return io.start(views, _running_visitors_writer(out, seen), checkpoint, **trigger)
+
+
 # Detectors -----------------------------------------------------------------
 
 
@@ -244,6 +328,11 @@ def consecutive_login_fails_stream_frame(logins: DataFrame, within_s: float | No
     return pairs.select("user_id", *_us_to_ts("first_fail_us", "last_fail_us"), "first_ip", "last_ip")
 
 
+def login_fail_pattern_stream_frame(logins: DataFrame, within_s: float = 2, delay_s: float = 3) -> DataFrame:
+    """A fail whose very next event is a fail within ``within_s``, with both ips."""
+    return consecutive_login_fails_stream_frame(logins, within_s, delay_s)
+
+
 def login_fail_bursts_stream_frame(logins: DataFrame, within_s: float = 2, delay_s: float = 3) -> DataFrame:
     machine = AnchoredBursts(int(within_s * MICROS_PER_SECOND), interrupted_by_others=True)
     bursts = run_in_order(_login_events(logins), ["user_id"], machine, _LOGIN_FIELDS, delay_s=delay_s)

@@ -20,7 +20,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.plans import ads, leaderboards, logins, orders, traffic
+from clickflow.plans import ads, feeds, leaderboards, logins, marketing, orders, streams, traffic
+from clickflow.sources.messages import decode_values
+from clickflow.sources.text import parse_access_lines
 from clickflow.sources.tables import ARRIVAL, read_table
 from clickflow.streaming import io, jobs
 from tests.tables import SCHEMAS
@@ -28,17 +30,18 @@ from tests.tables import SCHEMAS
 FAR = "2100-01-01 00:00:00"
 
 
-def _land(spark, src_dir: str, name: str, root: str, last_row: dict, *, files: int = 1) -> tuple[str, object]:
+def _land(spark, src_dir: str, name: str, root: str, last_row: dict, *, files: int = 1, order=None, folder_name=None) -> tuple[str, object]:
     """Copy a table into ``root/name`` as ``files`` time-ordered files, then the far-future row."""
-    table = read_table(spark, src_dir, name, arrival=True).orderBy("ts", ARRIVAL).drop(ARRIVAL)
+    table = read_table(spark, src_dir, name, arrival=True)
+    table = (order(table) if order else table.orderBy("ts", ARRIVAL)).drop(ARRIVAL)
     rows = table.toPandas()
-    folder = os.path.join(root, name)
+    folder = os.path.join(root, folder_name or name)
     os.makedirs(folder)
     schema = SCHEMAS[name]
     for k, idx in enumerate(np.array_split(np.arange(len(rows)), files)):
         part = pa.Table.from_pandas(rows.iloc[idx], schema=schema, preserve_index=False)
         pq.write_table(part, os.path.join(folder, f"part{k:03d}.parquet"))
-    far = pd.DataFrame([{**last_row, "ts": pd.Timestamp(FAR)}])
+    far = pd.DataFrame([last_row if "ts" not in schema.names else {**last_row, "ts": pd.Timestamp(FAR)}])
     pq.write_table(pa.Table.from_pandas(far, schema=schema, preserve_index=False), os.path.join(folder, f"part{files:03d}.parquet"))
     return folder, table.schema
 
@@ -149,3 +152,51 @@ def test_resume_from_checkpoint(spark, sf_small, root):
         os.rename(os.path.join(held, name), os.path.join(folder, name))
     _run(jobs.start_login_alerts(jobs.login_fail_bursts_stream_frame(_stream(spark, folder, schema)), out, ck, available_now=True))
     _same(spark.read.parquet(out), logins.login_fail_bursts(spark, sf_small))
+
+
+def test_other_windowed_jobs(spark, sf_small, root):
+    m_folder, m_schema = _land(spark, sf_small, "marketing_events", root, {"user_id": "u", "behavior": "CLICK", "channel": "c"})
+    _run(jobs.start_marketing_by_channel(_stream(spark, m_folder, m_schema), f"{root}/mk", f"{root}/ck1", available_now=True))
+    got = spark.read.parquet(f"{root}/mk").where(~F.col("window_end").startswith("2100"))
+    _same(got, marketing.marketing_by_channel(spark, sf_small))
+    b_folder, b_schema = _land(spark, sf_small, "behavior_log", root, {"user_id": 1, "item_id": 1, "category_id": 1, "behavior": "pv"})
+    _run(jobs.start_page_views(_stream(spark, b_folder, b_schema), f"{root}/pv", f"{root}/ck2", available_now=True))
+    _same(spark.read.parquet(f"{root}/pv").where(F.year("window_start") < 2100), traffic.page_views(spark, sf_small))
+
+
+def test_url_leaderboard(spark, sf_small, root):
+    def by_time(lines):
+        return parse_access_lines(lines, keep=[ARRIVAL]).orderBy(F.col("ts").asc_nulls_first(), ARRIVAL).select("line", ARRIVAL)
+
+    last = {"line": "10.0.0.1 - - 01/01/2100:00:00:00 +0000 GET /end"}
+    folder, schema = _land(spark, sf_small, "access_log", root, last, order=by_time)
+    _run(jobs.start_hot_urls(_stream(spark, folder, schema), f"{root}/urls", f"{root}/ck", available_now=True))
+    got = spark.read.parquet(f"{root}/urls").where(F.year("window_start") < 2100)
+    _same(got, leaderboards.hot_urls(spark, sf_small))
+
+
+def test_bought_items_leaderboard(spark, sf_small, root):
+    def by_event_time(messages):
+        decoded = decode_values(messages, keep=[ARRIVAL, "topic", "kafka_ts"])
+        return decoded.orderBy(F.col("ts").asc_nulls_first(), ARRIVAL).select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value", ARRIVAL)
+
+    far_ms = int(pd.Timestamp(FAR, tz="UTC").timestamp() * 1000)
+    last = {"topic": "t", "kafka_partition": 99, "kafka_offset": 0, "kafka_ts": pd.Timestamp(FAR),
+            "value": '{"userId":1,"itemId":1,"categoryId":1,"behavior":"buy","timestamp":%d}' % far_ms}
+    folder, schema = _land(spark, sf_small, "action_messages", root, last, order=by_event_time)
+    _run(jobs.start_decode_actions(_stream(spark, folder, schema), f"{root}/actions", f"{root}/bad", f"{root}/ck1", available_now=True))
+    # the first decode batch holds every table row in several files; read them in one trigger
+    first = [f for f in os.listdir(f"{root}/actions/batch=0") if f.endswith(".parquet")]
+    actions = spark.readStream.schema(jobs.ACTION_SCHEMA).option("maxFilesPerTrigger", str(len(first))).parquet(f"{root}/actions")
+    _run(jobs.start_hot_items_bought(actions, f"{root}/bought", f"{root}/ck2", available_now=True))
+    bad = spark.read.parquet(f"{root}/bad").select("kafka_partition", "kafka_offset", "value")
+    _same(bad, feeds.quarantined_user_actions(spark, sf_small))
+    got = spark.read.parquet(f"{root}/bought").where(F.year("window_start") < 2100)
+    _same(got, feeds.hot_items_bought(spark, sf_small))
+
+
+def test_live_running_visitors(spark, sf_small, root):
+    last = {"user_id": 1, "item_id": 1, "category_id": 1, "behavior": "pv"}
+    folder, schema = _land(spark, sf_small, "behavior_log", root, last, files=3, folder_name="behavior_log.parquet")
+    _run(jobs.start_unique_visitors_running(_stream(spark, folder, schema), f"{root}/run", f"{root}/seen", f"{root}/ck", available_now=True))
+    _same(spark.read.parquet(f"{root}/run"), streams.unique_visitors_running_stream(spark, root))
