@@ -25,7 +25,9 @@ from clickflow.operators.ranking import top_n_per_window
 from clickflow.operators.reconcile import interval_match, pays_of, reconcile
 from clickflow.operators.visitors import arrival_running_bitmap_visitors, window_distinct, with_bitmap_offset
 from clickflow.operators.windows import sliding_counts, with_tumbling_window
+from clickflow.plans import ads as ad_jobs
 from clickflow.plans import logins as login_jobs
+from clickflow.plans import orders as order_jobs
 from clickflow.plans.ads import AD_SLIDE_S, AD_WINDOW_S, province_counts_of
 from clickflow.plans.leaderboards import ITEM_SLIDE_S, ITEM_TOP_N, ITEM_WINDOW_S, URL_SLIDE_S, URL_TOP_N, URL_WINDOW_S
 from clickflow.plans.marketing import MARKETING_SLIDE_S, MARKETING_WINDOW_S, TOTAL_BEHAVIOR, TOTAL_CHANNEL
@@ -286,3 +288,32 @@ FROM {_late_dropped('order_log', 0)} p JOIN {_late_dropped('receipt_log', 300000
  AND epoch_us(r.ts) BETWEEN epoch_us(p.ts) - 5000000 AND epoch_us(p.ts) + 5000000
 WHERE p.event_type = 'pay' AND p.tx_id IS NOT NULL AND p.tx_id <> ''
 """
+
+
+# The stream results over whole tables equal the batch statements over the rows the streams keep: the
+# table (numbered in table order) is swapped for its late-dropped form, which keeps that numbering.
+def _over_kept(sql: str, numbered_table: str, kept: str) -> str:
+    if numbered_table not in sql:
+        raise ValueError(f"statement does not read {numbered_table}")
+    return sql.replace(numbered_table, kept)
+
+
+_LOGINS = "(SELECT *, row_number() OVER () AS seq FROM login_log)"
+_KEPT_LOGINS = _late_dropped("login_log", 3000000)
+LOGIN_FAIL_BURSTS_STREAM_SQL = _over_kept(login_jobs.LOGIN_FAIL_BURSTS_SQL, _LOGINS, _KEPT_LOGINS)
+LOGIN_FAIL_BURST_HEADS_STREAM_SQL = _over_kept(login_jobs.LOGIN_FAIL_BURST_HEADS_SQL, _LOGINS, _KEPT_LOGINS)
+LOGIN_FAIL_PATTERN_STREAM_SQL = _over_kept(login_jobs.LOGIN_FAIL_PATTERN_SQL, _LOGINS, _KEPT_LOGINS)
+
+_ORDERS = "(SELECT *, row_number() OVER () AS seq FROM order_log)"
+_RECEIPTS = "(SELECT *, row_number() OVER () AS seq FROM receipt_log)"
+ORDER_TIMEOUT_PATTERN_STREAM_SQL = _over_kept(order_jobs.ORDER_TIMEOUT_PATTERN_SQL, _ORDERS, _late_dropped("order_log", 0))
+RECONCILE_TRANSACTIONS_STREAM_SQL = _over_kept(
+    _over_kept(order_jobs.RECONCILE_TRANSACTIONS_SQL, _ORDERS, _late_dropped("order_log", 0)),
+    _RECEIPTS,
+    _late_dropped("receipt_log", 3000000),
+)
+
+_CLICKS = "row_number() OVER () AS seq FROM ad_clicks"
+_KEPT_CLICKS = "seq FROM " + _late_dropped("ad_clicks", 0)
+AD_BLACKLIST_STREAM_SQL = _over_kept(ad_jobs.AD_BLACKLIST_SQL, _CLICKS, _KEPT_CLICKS)
+AD_CLICKS_CAPPED_STREAM_SQL = _over_kept(ad_jobs.AD_CLICKS_CAPPED_BY_PROVINCE_SQL, _CLICKS, _KEPT_CLICKS)

@@ -47,6 +47,12 @@ CASES = [
     (streams.consecutive_login_fails_stream, streams.CONSECUTIVE_LOGIN_FAILS_STREAM_SQL),
     (streams.order_payment_status_stream, streams.ORDER_PAYMENT_STATUS_STREAM_SQL),
     (streams.match_transactions_stream, streams.MATCH_TRANSACTIONS_STREAM_SQL),
+    (streams.login_fail_bursts_stream, streams.LOGIN_FAIL_BURSTS_STREAM_SQL),
+    (streams.login_fail_burst_heads_stream, streams.LOGIN_FAIL_BURST_HEADS_STREAM_SQL),
+    (streams.login_fail_pattern_stream, streams.LOGIN_FAIL_PATTERN_STREAM_SQL),
+    (streams.order_timeout_pattern_stream, streams.ORDER_TIMEOUT_PATTERN_STREAM_SQL),
+    (streams.reconcile_transactions_stream, streams.RECONCILE_TRANSACTIONS_STREAM_SQL),
+    (streams.ad_blacklist_stream, streams.AD_BLACKLIST_STREAM_SQL),
 ]
 
 WIDE_WINDOW_CASES = [
@@ -56,6 +62,7 @@ WIDE_WINDOW_CASES = [
     (ads.ad_clicks_capped_by_province, ads.AD_CLICKS_CAPPED_BY_PROVINCE_SQL),
     (streams.ad_clicks_by_province_stream, streams.AD_CLICKS_BY_PROVINCE_STREAM_SQL),
     (streams.marketing_total_stream, streams.MARKETING_TOTAL_STREAM_SQL),
+    (streams.ad_clicks_capped_stream, streams.AD_CLICKS_CAPPED_STREAM_SQL),
 ]
 
 
