@@ -23,9 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.timefmt import MICROS_PER_SECOND, col_of, micros
+from clickflow.operators.running import running_total
 
 #: Fan-out above which sliding counts are built from panes.
 PANE_FANOUT_THRESHOLD = 16
+#: Time bucket of the running scans over window starts.
+SCAN_BUCKET_S = 86400
 
 
 def _floor_to(us: Column, step_us: int) -> Column:
@@ -130,18 +133,31 @@ def _windows_from_spans(grouped: DataFrame, keys: Sequence[str], slide_us: int,
     first start and ``-n`` one slide after its last.  A running sum per key
     gives the count of every stretch of starts between two changes, and only
     stretches with a positive count are expanded to their windows.  The work
-    is proportional to the output, not to output times the fan-out; the
-    running sum sees two rows per non-empty pane of a key, a number bounded by
-    the time span, not by the number of events.
+    is proportional to the output, not to output times the fan-out.  The
+    running sum and the next change are computed a day at a time, carried
+    over from tables with one row per key and day, so a hot key or the
+    keyless count is spread over many tasks.
     """
     deltas = grouped.select(*keys, F.col("_first").alias("_t"), F.col("_n").alias("_d")).unionByName(
         grouped.select(*keys, (F.col("_pane") + F.lit(slide_us)).alias("_t"), (-F.col("_n")).alias("_d"))
     )
     changes = deltas.groupBy(*keys, "_t").agg(F.sum("_d").alias("_d"))
-    along = Window.partitionBy(*keys).orderBy("_t") if keys else Window.orderBy("_t")
+    # running sums and next change times in day buckets, so no task holds a whole key's history
+    bucket = F.floor(F.col("_t") / F.lit(SCAN_BUCKET_S * MICROS_PER_SECOND))
+    summed = running_total(changes.withColumn("_b", bucket), list(keys), ["_t"], "_d", "_v", F.col("_b"))
+    firsts = summed.groupBy(*keys, "_b").agg(F.min("_t").alias("_first_t"))
+    later = Window.partitionBy(*keys).orderBy("_b")
+    names = [*keys, "_b"]
+    following = firsts.select(
+        *[F.col(c).alias("_f" + c) for c in names], F.lead("_first_t").over(later).alias("_next_bucket_t")
+    )
+    inside = Window.partitionBy(*names).orderBy("_t")
+    with_next = summed.withColumn("_next", F.lead("_t").over(inside))
+    same = [with_next[c].eqNullSafe(following["_f" + c]) for c in names]
     stretches = (
-        changes.withColumn("_v", F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_next", F.lead("_t").over(along))
+        with_next.join(following, same, "left")
+        .drop(*["_f" + c for c in names])
+        .withColumn("_next", F.coalesce("_next", "_next_bucket_t"))
         .where(F.col("_v") > 0)
     )
     starts = F.sequence(F.col("_t"), F.col("_next") - F.lit(slide_us), F.lit(slide_us))

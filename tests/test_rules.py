@@ -277,3 +277,16 @@ def test_bursts_fold_across_batches(spark, tmp_path):
     only_fails = [(s, k) for s, k in zip(times, kinds) if k == "fail"]
     times, kinds = [s for s, _ in only_fails], [k for _, k in only_fails]
     assert sorted(heads) == [b[0] for b in brute(False)]
+
+
+def test_pane_counts_across_days(spark):
+    from clickflow.operators.windows import sliding_counts
+
+    # Made-up clicks spread over three days, with quiet stretches longer than a window.
+    rows = [(k % 3 if k % 7 else None, at(k * 4111 % (3 * 86400)).to_pydatetime()) for k in range(400)]
+    df = spark.createDataFrame(rows, "province long, ts timestamp")
+    for keys in ([], ["province"]):
+        fast = sliding_counts(df, "ts", 3600, 600, keys, "n", panes=True)
+        direct = sliding_counts(df, "ts", 3600, 600, keys, "n", panes=False)
+        assert fast.count() == direct.count() > 0
+        assert fast.exceptAll(direct).count() == 0 and direct.exceptAll(fast).count() == 0
