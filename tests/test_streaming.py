@@ -200,3 +200,22 @@ def test_live_running_visitors(spark, sf_small, root):
     folder, schema = _land(spark, sf_small, "behavior_log", root, last, files=3, folder_name="behavior_log.parquet")
     _run(jobs.start_unique_visitors_running(_stream(spark, folder, schema), f"{root}/run", f"{root}/seen", f"{root}/ck", available_now=True))
     _same(spark.read.parquet(f"{root}/run"), streams.unique_visitors_running_stream(spark, root))
+
+
+def test_leaderboard_to_jdbc(spark, sf_small, root):
+    """The purchase-count style JDBC sink, on an in-memory Derby database inside this process."""
+    url = f"jdbc:derby:memory:board{abs(hash(root)) % 10**8};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    folder, schema = _land(spark, sf_small, "behavior_log", root, {"user_id": 1, "item_id": 1, "category_id": 1, "behavior": "pv"})
+    counts = jobs.hot_items_viewed_stream_frame(_stream(spark, folder, schema))
+    rank = jobs._ranked("item_id", "view_count", 3)
+
+    def rows(batch):
+        return rank(batch).select("item_id", F.col("view_count").alias("buy_count"), F.col("window_end").alias("create_date"))
+
+    _run(io.start(counts, io.jdbc_batches(url, "board", props, rows), f"{root}/ck", available_now=True))
+    got = spark.read.jdbc(url, "board", properties=props)
+    # a retried batch would repeat its batch id; each id is kept once
+    once = got.dropDuplicates().drop(io.BATCH).where(F.year("create_date") < 2100)
+    want = leaderboards.hot_items_viewed(spark, sf_small).select("item_id", F.col("view_count").alias("buy_count"), F.col("window_end").alias("create_date"))
+    _same(once, want)
