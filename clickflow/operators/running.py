@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.operators.joins import join_on
+
 
 def running_total(
     df: DataFrame, partition: Sequence[str], order: Sequence[str], value: str, out: str, bucket: Column
@@ -30,10 +32,8 @@ def running_total(
     local = keyed.withColumn("_local", F.sum(value).over(inner))
     totals = keyed.groupBy(*partition, "_bucket").agg(F.sum(value).alias("_bucket_total"))
     earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    names = [*partition, "_bucket"]
-    carry = totals.select(*[F.col(c).alias("_c" + c) for c in names], F.sum("_bucket_total").over(earlier).alias("_carry"))
-    same = [local[c].eqNullSafe(carry["_c" + c]) for c in names]
-    joined = local.join(carry, same, "left").drop(*["_c" + c for c in names])
+    carry = totals.select(*partition, "_bucket", F.sum("_bucket_total").over(earlier).alias("_carry"))
+    joined = join_on(local, carry, [*partition, "_bucket"])
     return joined.withColumn(out, (F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).cast("long")).drop(
         "_bucket", "_local", "_carry"
     )

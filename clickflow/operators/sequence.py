@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.timefmt import MICROS_PER_SECOND
+from clickflow.operators.joins import join_on
 
 #: Default bucket of the stitched scans.
 BUCKET_S = 3600
@@ -73,7 +74,7 @@ def with_neighbours(
         F.lag("_last_row").over(ws).alias("_carry_prev"),
         F.lead("_first_row").over(ws).alias("_carry_next"),
     )
-    out = out.join(summary, [*keys, b], "left")
+    out = join_on(out, summary, [*keys, b])
     for c in cols:
         if previous:
             out = out.withColumn(
@@ -111,7 +112,7 @@ def fill_forward(
     )
     ws = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, b, F.last("_bucket_last", ignorenulls=True).over(ws).alias("_carry"))
-    joined = local.join(per_bucket, [*keys, b], "left")
+    joined = join_on(local, per_bucket, [*keys, b])
     return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_local", "_carry", b)
 
 
@@ -138,5 +139,5 @@ def fill_backward(
     )
     ws = Window.partitionBy(*keys).orderBy(b).rowsBetween(1, Window.unboundedFollowing)
     per_bucket = per_bucket.select(*keys, b, F.first("_bucket_first", ignorenulls=True).over(ws).alias("_carry"))
-    joined = local.join(per_bucket, [*keys, b], "left")
+    joined = join_on(local, per_bucket, [*keys, b])
     return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_local", "_carry", b)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.timefmt import MICROS_PER_SECOND, col_of, micros
+from clickflow.operators.joins import join_on
 from clickflow.operators.running import running_total
 
 #: Fan-out above which sliding counts are built from panes.
@@ -147,16 +148,11 @@ def _windows_from_spans(grouped: DataFrame, keys: Sequence[str], slide_us: int,
     summed = running_total(changes.withColumn("_b", bucket), list(keys), ["_t"], "_d", "_v", F.col("_b"))
     firsts = summed.groupBy(*keys, "_b").agg(F.min("_t").alias("_first_t"))
     later = Window.partitionBy(*keys).orderBy("_b")
-    names = [*keys, "_b"]
-    following = firsts.select(
-        *[F.col(c).alias("_f" + c) for c in names], F.lead("_first_t").over(later).alias("_next_bucket_t")
-    )
-    inside = Window.partitionBy(*names).orderBy("_t")
+    following = firsts.select(*keys, "_b", F.lead("_first_t").over(later).alias("_next_bucket_t"))
+    inside = Window.partitionBy(*keys, "_b").orderBy("_t")
     with_next = summed.withColumn("_next", F.lead("_t").over(inside))
-    same = [with_next[c].eqNullSafe(following["_f" + c]) for c in names]
     stretches = (
-        with_next.join(following, same, "left")
-        .drop(*["_f" + c for c in names])
+        join_on(with_next, following, [*keys, "_b"])
         .withColumn("_next", F.coalesce("_next", "_next_bucket_t"))
         .where(F.col("_v") > 0)
     )

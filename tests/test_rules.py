@@ -290,3 +290,14 @@ def test_pane_counts_across_days(spark):
         direct = sliding_counts(df, "ts", 3600, 600, keys, "n", panes=False)
         assert fast.count() == direct.count() > 0
         assert fast.exceptAll(direct).count() == 0 and direct.exceptAll(fast).count() == 0
+
+
+def test_null_user_across_scan_buckets(spark, tmp_path):
+    # Made-up logins of a user with no id: two fails on either side of an hour boundary, where the
+    # per-key scans hand over from one time bucket to the next.
+    rows = [(None, "10.0.0.9", "fail", at(3599)), (None, "10.0.0.9", "fail", at(3600.5)), (5, "10.0.0.5", "fail", at(3599.5))]
+    d = write_tables(tmp_path, login_log=rows)
+    pairs = [(r.user_id, secs(r.first_fail_ts), secs(r.last_fail_ts)) for r in logins.consecutive_login_fails(spark, d).collect()]
+    assert pairs == [(None, 3599, 3600.5)]
+    bursts = [(r.user_id, r.fail_count) for r in logins.login_fail_bursts(spark, d).collect()]
+    assert bursts == [(None, 2)]
