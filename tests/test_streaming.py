@@ -11,6 +11,7 @@ with the batch job on the same table.
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pandas as pd
@@ -38,11 +39,15 @@ def _land(spark, src_dir: str, name: str, root: str, last_row: dict, *, files: i
     folder = os.path.join(root, folder_name or name)
     os.makedirs(folder)
     schema = SCHEMAS[name]
-    for k, idx in enumerate(np.array_split(np.arange(len(rows)), files)):
-        part = pa.Table.from_pandas(rows.iloc[idx], schema=schema, preserve_index=False)
-        pq.write_table(part, os.path.join(folder, f"part{k:03d}.parquet"))
+    parts = [pa.Table.from_pandas(rows.iloc[idx], schema=schema, preserve_index=False) for idx in np.array_split(np.arange(len(rows)), files)]
     far = pd.DataFrame([last_row if "ts" not in schema.names else {**last_row, "ts": pd.Timestamp(FAR)}])
-    pq.write_table(pa.Table.from_pandas(far, schema=schema, preserve_index=False), os.path.join(folder, f"part{files:03d}.parquet"))
+    parts.append(pa.Table.from_pandas(far, schema=schema, preserve_index=False))
+    # the file source takes new files in modification-time order; make that order the intended one
+    start = time.time() - 3600
+    for k, part in enumerate(parts):
+        path = os.path.join(folder, f"part{k:03d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (start + 10 * k, start + 10 * k))
     return folder, table.schema
 
 
