@@ -50,3 +50,10 @@ def small(frame: DataFrame, rows: int) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def without_rows(documents: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents without those that `gone` names by doc_id and content (the xxhash64 of the text), with all columns."""
+    gone = durable(gone.select(F.col("doc_id").alias("__id"), F.col("content").alias("__content")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__content"))
+    return documents.join(small(gone, gone.count()), same, "left_anti")
