@@ -43,9 +43,9 @@ def durable(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def small(frame: DataFrame, rows: int) -> DataFrame:
-    """Marks a counted side of a join for broadcast if it is small; a larger one is left to a shuffled join."""
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+def small(frame: DataFrame, rows: int, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Marks a counted side of a join for broadcast if it has at most `most` rows; a larger one is left to a shuffled join."""
+    return F.broadcast(frame) if rows <= most else frame
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -109,6 +109,14 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, counted: np.ndarray | None
     return mix(np.add.reduceat(terms, starts) * down[starts])
 
 
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which the hash of the bytes from i to j is (sums[j] - sums[i]) * down[i]; then `down`."""
+    up, down = _POWERS.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[data] * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every `size` consecutive words of a row, and the index of its first word. counts: words in each row."""
     if len(words) < size:

@@ -220,7 +220,7 @@ def train_toxicity(sample: pd.DataFrame) -> ToxicityModel | None:
     present: list[list[np.ndarray]] = []
     for k in range(len(y)):
         keys, _ = _keys(data[offsets[k] : offsets[k + 1]], np.array([0, offsets[k + 1] - offsets[k]]))
-        present.append([np.unique(entries) for entries, _ in keys])
+        present.append([np.unique(entries).astype(np.int32) for entries, _ in keys])
     half = np.zeros(len(y), dtype=int)
     for c in (0, 1):
         half[y == c] = np.arange((y == c).sum()) % 2
