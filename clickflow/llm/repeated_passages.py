@@ -62,7 +62,8 @@ class Stretches:
             first, last = first[inside[first]], last[inside[first]]
             whole = lambda p, sums=sums, down=down: (sums[p + length] - sums[p]) * down[p]
             content = mix(mix(whole(first)) + np.uint64(3) * mix(whole(last) + (last - first).astype(np.uint64)))
-            parts.append((first + begin, last + begin, hashes[anchor[first]], content))
+            # The least hashes are all small; mixed again, they spread over the buckets.
+            parts.append((first + begin, last + begin, mix(hashes[anchor[first]]), content))
         if not parts:
             return cls(*(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.uint64)))
         return cls(*(np.concatenate(x) for x in zip(*parts, strict=True)))
