@@ -12,8 +12,8 @@ from clickflow.llm.frames import shuffle_partitions
 
 
 def bucket_bits(spark: SparkSession) -> int:
-    """Buckets are 2 to this power, at least eight for each shuffle partition, so that they grow with the cluster's setting."""
-    return max(4, (8 * shuffle_partitions(spark) - 1).bit_length())
+    """Buckets are 2 to this power, at least two for each shuffle partition, so that they grow with the cluster's setting."""
+    return max(4, (2 * shuffle_partitions(spark) - 1).bit_length())
 
 
 def packed(keys: np.ndarray, bits: int, *columns: np.ndarray | tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, list[pa.Array]]:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,10 +72,10 @@ class Stretches:
 
 def _opened(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, Stretches, np.ndarray]:
     """The bytes and offsets of the texts that have an id, their stretches, and the id of each stretch."""
-    known = table.filter(table["__id"].is_valid())
-    data, offsets = utf8(known["__text"])
+    known = table.select(["doc_id", "text"]).filter(table["doc_id"].is_valid())
+    data, offsets = utf8(known["text"])
     found = Stretches.of(data, offsets, length)
-    ids = known["__id"].to_numpy()
+    ids = known["doc_id"].cast(pa.int64()).to_numpy()
     return data, offsets, found, ids[np.searchsorted(offsets[1:], found.first, side="right")] if len(ids) else found.first
 
 
@@ -100,15 +101,15 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     learns which of its passages a smaller document of another shard holds.
     """
     bits = bucket_bits(documents.sparkSession)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2 * shuffle_partitions(documents.sparkSession)))
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shuffle_partitions(documents.sparkSession)))
     added = T.StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")
     rest = [c for c in documents.columns if c not in added.names]
-    placed = documents.select(*(F.col(f"`{c}`") for c in rest), F.col("doc_id").cast("long").alias("__id"), F.col("text").alias("__text"), shard.alias("shard"))
+    placed = documents.select(*(F.col(f"`{c}`") for c in rest), shard.alias("__shard"))
 
     def anchors(table: pa.Table) -> pa.Table:
         _, _, found, _ = _opened(table, length)
         buckets, columns = packed(np.unique(found.anchor), bits)
-        return pa.table([pa.array(buckets), pa.array(np.full(len(buckets), table["shard"][0].as_py())), *columns], names=["bucket", "shard", "anchors"])
+        return pa.table([pa.array(buckets), pa.array(np.full(len(buckets), table["__shard"][0].as_py())), *columns], names=["bucket", "shard", "anchors"])
 
     def shared(_: int, table: pa.Table) -> pa.Table:
         sizes = np.array([len(x.as_buffer()) // 4 for x in table["anchors"]])
@@ -120,9 +121,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
         return pa.table([table["bucket"], table["shard"], pa.array(held, pa.binary())], names=["bucket", "shard", "anchors"]).filter(pa.array([bool(x) for x in held]))
 
     def texts(left: pa.Table, right: pa.Table) -> pa.Table:
-        names = ["bucket", "shard", "contents", "ids", "sizes", "texts"]
+        names = ["bucket", "shard", "contents", "ids", "sizes", "texts", "n_bytes"]
         if not left.num_rows or not right.num_rows:
-            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), *[pa.binary()] * 4)], names=names)
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), *[pa.binary()] * 4, pa.int64())], names=names)
         data, _, found, ids = _opened(left, length)
         wanted = [np.frombuffer(x.as_buffer(), dtype=np.uint32).astype(np.uint64) + (np.uint64(b.as_py()) << np.uint64(32)) for b, x in zip(right["bucket"], right["anchors"], strict=True)]
         elsewhere = np.isin(found.anchor >> np.uint64(32 - bits), np.concatenate(wanted))
@@ -133,27 +134,43 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
         sizes = (found.last - found.first)[own] + length
         at = np.repeat(found.first[own] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         buckets, columns = packed(found.anchor[own], bits, found.content[own], ids[own], sizes.astype(np.uint8), (data[at], sizes))
-        return pa.table([pa.array(buckets), pa.array(np.full(len(buckets), left["shard"][0].as_py())), *columns[1:]], names=names)
+        *columns, texts = columns[1:]
+        small = pa.array([pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in texts], pa.binary())
+        return pa.table([pa.array(buckets), pa.array(np.full(len(buckets), left["__shard"][0].as_py())), *columns, small, pc.binary_length(texts).cast(pa.int64())], names=names)
 
     def repeated(_: int, table: pa.Table) -> pa.Table:
         contents, ids, sizes = (unpacked(table, c, t) for c, t in (("contents", np.uint64), ("ids", np.int64), ("sizes", np.uint8)))
-        sizes, text = sizes.astype(np.int64), unpacked(table, "texts", np.uint8)
         shards = np.repeat(table["shard"].to_numpy(), [len(x.as_buffer()) // 8 for x in table["ids"]])
-        n = sizes - length + 1
-        of = np.repeat(np.arange(len(n)), n)
-        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        order, new = sort_suffixes(text, (np.cumsum(sizes) - sizes)[of] + place, length)
-        least = np.minimum.reduceat(ids[of[order]], np.flatnonzero(new)) if len(order) else ids
+        n = sizes.astype(np.int64) - length + 1
+        text = np.concatenate([np.zeros(0, dtype=np.uint8), *(np.frombuffer(pa.decompress(x.as_buffer(), size.as_py(), "zstd"), dtype=np.uint8) for x, size in zip(table["texts"], table["n_bytes"], strict=True))])
+        begin = np.cumsum(n + length - 1) - (n + length - 1)
+
+        # One copy of each content is sorted. All others lie in a later document than that copy.
+        one, least = _firsts(contents, ids)
+        of = np.repeat(np.arange(len(one)), n[one])
+        place = np.arange(len(of)) - np.repeat(np.cumsum(n[one]) - n[one], n[one])
+        order, new = sort_suffixes(text, begin[one][of] + place, length)
+        own = ids[one][of]
+        earliest = np.minimum.reduceat(own[order], np.flatnonzero(new)) if len(order) else own
         earlier = np.zeros(len(of), dtype=bool)
-        earlier[order] = least[np.cumsum(new) - 1] < ids[of[order]]
+        earlier[order] = earliest[np.cumsum(new) - 1] < own[order]
         edges = np.flatnonzero(earlier & ~(np.append(False, earlier[:-1]) & (place > 0)))
         ends = np.flatnonzero(earlier & ~(np.append(earlier[1:], False) & np.append(place[1:] > 0, False)))
-        ranked = np.argsort(shards[of[edges]], kind="stable")
-        edges, ends = edges[ranked], ends[ranked]
-        to, first = np.unique(shards[of[edges]], return_index=True)
-        cut = np.append(first, len(edges))
-        pack = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary())
-        return pa.table([pa.array(to, pa.int64()), pack(contents[of[edges]]), pack(place[edges].astype(np.uint8)), pack(place[ends].astype(np.uint8))], names=["shard", "contents", "first", "last"])
+
+        first_of = np.flatnonzero(ids == least)
+        first_of = first_of[np.argsort(contents[first_of], kind="stable")]
+        low, high = (np.searchsorted(contents[one][of[edges]], contents[first_of], side=s) for s in ("left", "right"))
+        run = np.repeat(low, high - low) + np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
+        later = np.flatnonzero(ids > least)
+        stretch = np.concatenate([np.repeat(first_of, high - low), later])
+        first = np.concatenate([place[edges][run], np.zeros(len(later), dtype=np.int64)]).astype(np.uint8)
+        last = np.concatenate([place[ends][run], n[later] - 1]).astype(np.uint8)
+
+        ranked = np.argsort(shards[stretch], kind="stable")
+        to, at = np.unique(shards[stretch[ranked]], return_index=True)
+        cuts = np.append(at, len(ranked))
+        pack = lambda values: pa.array([values[ranked[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+        return pa.table([pa.array(to, pa.int64()), pack(contents[stretch]), pack(first), pack(last)], names=["shard", "contents", "first", "last"])
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         data, offsets, found, ids = _opened(left, length)
@@ -172,8 +189,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
             np.add.at(change, at + np.repeat(first, n), 1)
             np.add.at(change, at + np.repeat(last, n) + length, -1)
         gone = np.cumsum(change)[: len(data)] > 0
-        known = left["__id"].is_valid().to_numpy()
-        rows, every, at = np.cumsum(known) - 1, left["__text"], 0
+        known = left["doc_id"].is_valid().to_numpy()
+        rows, every, at = np.cumsum(known) - 1, left["text"], 0
         kept, counts = [], []
         for k in range(left.num_rows):
             if known[k]:
@@ -187,12 +204,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
         counts = np.array(counts, dtype=np.int64).reshape(-1, 3)
         return pa.table([*(left[c] for c in rest), pa.array(kept, pa.binary()), *(pa.array(c) for c in counts.T)], names=[*rest, *added.names])
 
-    held = placed.groupBy("shard").applyInArrow(anchors, "bucket long, shard long, anchors binary")
+    held = placed.groupBy("__shard").applyInArrow(anchors, "bucket long, shard long, anchors binary")
     wanted = by_bucket(held, shared, "bucket long, shard long, anchors binary")
-    sent = placed.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(texts, "bucket long, shard long, contents binary, ids binary, sizes binary, texts binary")
+    sent = placed.groupBy("__shard").cogroup(wanted.groupBy("shard")).applyInArrow(texts, "bucket long, shard long, contents binary, ids binary, sizes binary, texts binary, n_bytes long")
     found = by_bucket(sent, repeated, "shard long, contents binary, first binary, last binary")
     schema = T.StructType([*(documents.schema[c] for c in rest), *added.fields])
-    return placed.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(cut, schema)
+    return placed.groupBy("__shard").cogroup(found.groupBy("shard")).applyInArrow(cut, schema)
 
 
 def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
