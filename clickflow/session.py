@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
-import uuid
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -21,41 +21,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Streaming checkpoints, lineage cuts and intermediate tables go below it so
-    that they survive the loss of an executor.  Raises when it is unset: a
-    machine-local fallback would not be reachable from other executors.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return root.rstrip("/")
-
-
-def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder below the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/clickflow/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def in_utc(start: Callable) -> Callable:
+    """Makes a function of a DataFrame pin its session to UTC first."""
 
+    @wraps(start)
+    def run(frame: DataFrame, *args, **options):
+        use_utc(frame.sparkSession)
+        return start(frame, *args, **options)
 
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
+    return run

@@ -62,6 +62,10 @@ def _int_field(field: Column, type_name: str) -> Column:
     return F.when(field.rlike(r"^[+-]?[0-9]+$"), field.try_cast(type_name))
 
 
+#: The largest epoch second that a timestamp holds.
+MAX_EPOCH_S = 9_223_372_036_854
+
+
 def parse_csv_lines(
     lines: DataFrame,
     fields: Sequence[tuple[str, str, bool]],
@@ -89,8 +93,9 @@ def parse_csv_lines(
             checks.append(value.isNotNull())
         elif kind == "epoch_s":
             secs = _int_field(raw, "bigint")
-            checks.append(secs.isNotNull())
-            value = F.timestamp_seconds(secs)
+            held = secs.between(-MAX_EPOCH_S, MAX_EPOCH_S)
+            checks.append(held)
+            value = F.timestamp_seconds(F.when(held, secs))
         else:
             raise ValueError(f"unknown field kind {kind!r}")
         cols.append(value)

@@ -31,12 +31,16 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, *, max_fil
 
 
 def line_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Text files landing in ``folder``, one ``line`` per row, with their arrival order."""
+    """Text files landing in ``folder``, one ``line`` per row, with their arrival order.
+
+    Text files have no row index. The start of the part of the file that a line was read in stands for it, so the
+    order of equal times inside a part is open.
+    """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(folder).withColumnRenamed("value", "line")
-    return df.select("line", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return df.select("line", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_row"))
 
 
 def batch_folder(path: str, batch_id: int) -> str:

@@ -36,6 +36,7 @@ from clickflow.operators.reconcile import pays_of
 from clickflow.operators.arrival import CHUNK_ROWS
 from clickflow.operators.running import running_total
 from clickflow.operators.windows import tumbling_start, with_tumbling_window
+from clickflow.session import in_utc
 from clickflow.sources.messages import POSITION, decode_values
 from clickflow.sources.tables import ARRIVAL
 from clickflow.sources.text import parse_access_lines
@@ -95,6 +96,7 @@ def hot_items_viewed_stream_frame(behavior: DataFrame, delay_s: float = 0) -> Da
     return sliding_counts_stream(views, "ts", HOUR_S, 300, ["item_id"], "view_count", delay_s)
 
 
+@in_utc
 def start_hot_items_viewed(behavior: DataFrame, out: str, checkpoint: str, *, n: int = 3, delay_s: float = 0, **trigger) -> StreamingQuery:
     """Append each closed window's top ``n`` viewed items to ``out``."""
     counts = hot_items_viewed_stream_frame(behavior, delay_s)
@@ -122,6 +124,7 @@ ACTION_SCHEMA = StructType(
 )
 
 
+@in_utc
 def start_decode_actions(messages: DataFrame, actions: str, quarantine: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Decode topic messages once per position into ``actions``; undecodable ones go to ``quarantine``.
 
@@ -144,6 +147,7 @@ def start_decode_actions(messages: DataFrame, actions: str, quarantine: str, che
     return io.start(decoded, write, checkpoint, **trigger)
 
 
+@in_utc
 def start_hot_items_bought(actions: DataFrame, out: str, checkpoint: str, *, n: int = 3, delay_s: float = 10, **trigger) -> StreamingQuery:
     """Purchase leaderboard per closed window from a stream of decoded actions (``ACTION_SCHEMA``)."""
     buys = actions.where(is_purchase("behavior")).select("item_id", "ts")
@@ -151,6 +155,7 @@ def start_hot_items_bought(actions: DataFrame, out: str, checkpoint: str, *, n:
     return io.start(counts, io.append_batches(out, _ranked("item_id", "buy_count", n)), checkpoint, **trigger)
 
 
+@in_utc
 def start_hot_urls(lines: DataFrame, out: str, checkpoint: str, *, n: int = 5, delay_s: float = 0.04, **trigger) -> StreamingQuery:
     """Top ``n`` URLs per one-minute window sliding by 5 seconds, from access lines."""
     requests = parse_access_lines(lines).where(~F.col("bad")).select("url", "ts")
@@ -163,12 +168,14 @@ def _text_bounds(batch: DataFrame) -> DataFrame:
     return batch.select(bound_text("window_start").alias("window_start"), bound_text("window_end").alias("window_end"), *rest)
 
 
+@in_utc
 def start_marketing_by_channel(events: DataFrame, out: str, checkpoint: str, *, delay_s: float = 0, **trigger) -> StreamingQuery:
     kept = events.where(is_not_uninstall("behavior")).select("channel", "behavior", "ts")
     counts = sliding_counts_stream(kept, "ts", HOUR_S, 10, ["channel", "behavior"], "event_count", delay_s)
     return io.start(counts, io.append_batches(out, _text_bounds), checkpoint, **trigger)
 
 
+@in_utc
 def start_marketing_total(events: DataFrame, out: str, checkpoint: str, *, delay_s: float = 0, **trigger) -> StreamingQuery:
     kept = events.where(is_not_uninstall("behavior")).select("ts")
     counts = sliding_counts_stream(kept, "ts", HOUR_S, 10, [], "event_count", delay_s).select(
@@ -177,11 +184,13 @@ def start_marketing_total(events: DataFrame, out: str, checkpoint: str, *, delay
     return io.start(counts, io.append_batches(out, _text_bounds), checkpoint, **trigger)
 
 
+@in_utc
 def start_ad_clicks_by_province(clicks: DataFrame, out: str, checkpoint: str, *, delay_s: float = 0, **trigger) -> StreamingQuery:
     counts = sliding_counts_stream(clicks.select("province", "ts"), "ts", HOUR_S, 5, ["province"], "click_count", delay_s)
     return io.start(counts, io.append_batches(out, _text_bounds), checkpoint, **trigger)
 
 
+@in_utc
 def start_page_views(behavior: DataFrame, out: str, checkpoint: str, *, delay_s: float = 0, **trigger) -> StreamingQuery:
     views = behavior.where(is_view("behavior")).select("ts")
     counts = sliding_counts_stream(views, "ts", 5, 5, [], "page_views", delay_s)
@@ -204,6 +213,7 @@ def unique_visitors_stream_frame(behavior: DataFrame, value: Column | None = Non
     return per_hour.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "visitors")
 
 
+@in_utc
 def start_unique_visitors(behavior: DataFrame, out: str, checkpoint: str, *, delay_s: float = 0, **trigger) -> StreamingQuery:
     """Append each closed hour's exact visitor count to ``out``."""
     return io.start(unique_visitors_stream_frame(behavior, None, delay_s), io.append_batches(out), checkpoint, **trigger)
@@ -249,6 +259,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+@in_utc
 def start_unique_visitors_bitmap(behavior: DataFrame, table: str, checkpoint: str, *, delay_s: float = 0, **trigger) -> StreamingQuery:
     """Keep ``table`` (keyed by window end) at the bitmap visitor count of every hour so far.
 
@@ -301,6 +312,7 @@ def _running_visitors_writer(out: str, seen: str):
     return write
 
 
+@in_utc
 def start_unique_visitors_running(behavior: DataFrame, out: str, seen: str, checkpoint: str, **trigger) -> StreamingQuery:
     """After every page view, emit its hour's bitmap visitor count so far.
 
@@ -345,6 +357,7 @@ def login_fail_burst_heads_stream_frame(logins: DataFrame, within_s: float = 2,
     return bursts.select("user_id", F.col("head_ip").alias("ip"), F.col("head_event_type").alias("event_type"), F.timestamp_micros("first_fail_us").alias("ts"))
 
 
+@in_utc
 def start_login_alerts(frame: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Append the warnings of one of the login detectors to an alerts table."""
     return io.start(frame, io.append_batches(out), checkpoint, **trigger)
@@ -363,6 +376,7 @@ def order_timeout_pattern_stream_frame(orders: DataFrame, limit_s: float = 15, d
     return matched.select("order_id", F.timestamp_micros("create_us").alias("create_ts"), "status", F.timestamp_micros("pay_us").alias("pay_ts"))
 
 
+@in_utc
 def start_order_timeouts(orders: DataFrame, paid_out: str, timeout_out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Route paid and timed-out creates to two outputs."""
     frame = order_timeout_pattern_stream_frame(orders)
@@ -384,6 +398,7 @@ def _newest_revision(batch: DataFrame) -> DataFrame:
     return newest.select("order_id", "_s.status", "_s.create_ts", "_s.pay_ts")
 
 
+@in_utc
 def start_order_payment_status(orders: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Merge each order's newest status into ``table``; read it with ``read_status_table``."""
     frame = order_payment_status_stream_frame(orders)
@@ -404,6 +419,7 @@ def capped_clicks_stream_frame(clicks: DataFrame, cap: int = 100, delay_s: float
     )
 
 
+@in_utc
 def start_ad_clicks_capped(
     clicks: DataFrame, passed: str, warnings: str, blacklist: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
@@ -432,6 +448,7 @@ def match_transactions_stream_frame(orders: DataFrame, receipts: DataFrame, tole
     return p.join(r, cond, "inner").select("order_id", "tx_id", "pay_ts", "receipt_ts", "pay_channel")
 
 
+@in_utc
 def start_match_transactions(orders: DataFrame, receipts: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     return io.start(match_transactions_stream_frame(orders, receipts), io.append_batches(out), checkpoint, **trigger)
 
@@ -451,6 +468,7 @@ def reconcile_stream_frame(
     return out.select("tx_id", "status", "order_id", *_us_to_ts("pay_us", "receipt_us"), "pay_channel")
 
 
+@in_utc
 def start_reconcile_transactions(
     orders: DataFrame, receipts: DataFrame, outputs: dict[str, str], checkpoint: str, **trigger
 ) -> StreamingQuery:
