@@ -34,12 +34,17 @@ def with_arrow_columns(
     return frame.mapInArrow(run, T.StructType([*kept, *added.fields]))
 
 
-def durable(frame: DataFrame) -> DataFrame:
-    """The frame's rows, computed once and stored in the cluster's checkpoint folder."""
-    spark = frame.sparkSession
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's folder for checkpoints: below the one that the cluster names, or a new one where none is named."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoint-"))
+    return context.getCheckpointDir()
+
+
+def durable(frame: DataFrame) -> DataFrame:
+    """The frame's rows, computed once and stored in the session's checkpoint folder."""
+    checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
 
 

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.llm.decontamination import without_benchmark_passages
+from clickflow.llm.frames import checkpoint_folder
 from clickflow.llm.language import in_known_languages
 from clickflow.llm.mixing import mix_sources
 from clickflow.llm.near_copies import one_of_each_group
@@ -57,10 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The tables lie in a new folder below the cluster's checkpoint folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    folder = f"{context.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
