@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from clickflow.llm import near_copies
 from clickflow.llm.decontamination import benchmark_hits
 from clickflow.llm.language import identify_languages
 from clickflow.llm.line_frequency import line_rules
@@ -77,6 +78,26 @@ def test_near_copies_are_joined_as_by_brute_force(documents):
     assert got == {k: (len(s), component[k]) for k, s in enumerate(sets)}
 
 
+def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 4)
+    draw = random.Random(8)
+    base, rows = [f"w{k}" for k in range(100)], []
+    for _ in range(60):  # copies at distances around the limit
+        own = list(base)
+        for k in draw.sample(range(100), draw.randint(0, 4)):
+            own[k] = f"x{draw.random()}"
+        rows.append((len(rows), " ".join(own)))
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(97)} for _, t in rows]
+    component = list(range(len(sets)))
+    for _ in sets:
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 85 * len(x | y):
+                    component[a] = component[b] = min(component[a], component[b])
+    got = {r["doc_id"]: r["component_id"] for r in near_copy_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(component)) and len(set(component)) > 1
+
+
 def test_benchmark_words_are_marked(spark, documents):
     long, short = texts()[5].split()[5:20], "One, two!"
     items = spark.createDataFrame([(7, " ".join(long)), (30, short), (8, None), (None, "")], "item_id long, text string")
