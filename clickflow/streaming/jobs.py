@@ -35,7 +35,7 @@ from clickflow.operators.ranking import top_n_per_window
 from clickflow.operators.reconcile import pays_of
 from clickflow.operators.arrival import CHUNK_ROWS
 from clickflow.operators.running import running_total
-from clickflow.operators.windows import tumbling_start, with_tumbling_window
+from clickflow.operators.windows import with_tumbling_window
 from clickflow.session import in_utc
 from clickflow.sources.messages import POSITION, decode_values
 from clickflow.sources.tables import ARRIVAL
@@ -45,10 +45,8 @@ from clickflow.streaming.machines import AdjacentFails, AnchoredBursts, CreateTh
 from clickflow.streaming.ordered import run_in_order
 
 HOUR_S = 3600
-#: How long a redelivered message may trail its first copy (kafka time).
-REDELIVERY_S = 600
-#: Transactions and orders are forgotten this long after their first event.
-RETENTION_S = 24 * 3600
+#: Events of an order later than this after its first one don't change its status.
+ORDER_AGE_S = 24 * 3600
 
 
 def _interval(seconds: float) -> str:
@@ -63,20 +61,20 @@ def _us_to_ts(*names: str) -> list:
 
 
 def sliding_counts_stream(
-    events: DataFrame, ts: str, size_s: int, slide_s: int, keys: Sequence[str], out: str, delay_s: float
+    events: DataFrame, ts: str, size_s: int, slide_s: int, keys: Sequence[str], out: str, delay_s: float, *, by_pane: bool = False
 ) -> DataFrame:
     """Counts per key and window ``[start, start + size)`` starting every ``slide_s``.
 
-    Emits each window once, after the watermark passes its end.
+    Emits each window once, after the watermark passes its end. Until then a late row counts in it. With ``by_pane``,
+    rows are counted once per slide and the counts then spread over the windows. That suits windows with hundreds of
+    slides, but a late row whose slide has closed is lost there, also from windows that are still open.
     """
-    marked = events.withWatermark(ts, _interval(delay_s))
-    panes = marked.groupBy(F.window(ts, f"{slide_s} seconds").alias("pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
-    if size_s == slide_s:
-        windows = panes.withColumnRenamed("pane", "window")
+    marked, sliding = events.withWatermark(ts, _interval(delay_s)), (f"{size_s} seconds", f"{slide_s} seconds")
+    if by_pane:
+        panes = marked.groupBy(F.window(ts, f"{slide_s} seconds").alias("pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+        windows = panes.groupBy(F.window(F.window_time("pane"), *sliding).alias("window"), *keys).agg(F.sum("_n").alias("_n"))
     else:
-        windows = panes.groupBy(
-            F.window(F.window_time("pane"), f"{size_s} seconds", f"{slide_s} seconds").alias("window"), *keys
-        ).agg(F.sum("_n").alias("_n"))
+        windows = marked.groupBy(F.window(ts, *sliding).alias("window"), *keys).agg(F.count(F.lit(1)).alias("_n"))
     return windows.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, F.col("_n").alias(out)
     )
@@ -103,10 +101,13 @@ def start_hot_items_viewed(behavior: DataFrame, out: str, checkpoint: str, *, n:
     return io.start(counts, io.append_batches(out, _ranked("item_id", "view_count", n)), checkpoint, **trigger)
 
 
-def decoded_actions_stream(messages: DataFrame, redelivery_s: float = REDELIVERY_S) -> DataFrame:
-    """Messages once per (partition, offset), decoded; ``bad`` flags undecodable ones."""
-    once = messages.withWatermark("kafka_ts", _interval(redelivery_s)).dropDuplicatesWithinWatermark(POSITION)
-    return decode_values(once, keep=["kafka_ts"])
+def decoded_actions_stream(messages: DataFrame) -> DataFrame:
+    """Messages once per (partition, offset), decoded; ``bad`` flags undecodable ones.
+
+    The state keeps every position, so neither a copy that comes days later nor a partition that lags behind the
+    others is mistaken. Long-running jobs should keep it in the RocksDB state store.
+    """
+    return decode_values(messages.dropDuplicates(POSITION), keep=["kafka_ts"])
 
 
 #: Columns of the decoded user-action table written by ``start_decode_actions``.
@@ -128,9 +129,7 @@ ACTION_SCHEMA = StructType(
 def start_decode_actions(messages: DataFrame, actions: str, quarantine: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Decode topic messages once per position into ``actions``; undecodable ones go to ``quarantine``.
 
-    Copies are dropped against a watermark on the message time, which is why
-    decoding is its own query: the leaderboards that read ``actions`` put
-    their watermark on the event time instead.
+    Decoding is its own query, so that several jobs can read ``actions``.
     """
     decoded = decoded_actions_stream(messages)
 
@@ -171,14 +170,14 @@ def _text_bounds(batch: DataFrame) -> DataFrame:
 @in_utc
 def start_marketing_by_channel(events: DataFrame, out: str, checkpoint: str, *, delay_s: float = 0, **trigger) -> StreamingQuery:
     kept = events.where(is_not_uninstall("behavior")).select("channel", "behavior", "ts")
-    counts = sliding_counts_stream(kept, "ts", HOUR_S, 10, ["channel", "behavior"], "event_count", delay_s)
+    counts = sliding_counts_stream(kept, "ts", HOUR_S, 10, ["channel", "behavior"], "event_count", delay_s, by_pane=True)
     return io.start(counts, io.append_batches(out, _text_bounds), checkpoint, **trigger)
 
 
 @in_utc
 def start_marketing_total(events: DataFrame, out: str, checkpoint: str, *, delay_s: float = 0, **trigger) -> StreamingQuery:
     kept = events.where(is_not_uninstall("behavior")).select("ts")
-    counts = sliding_counts_stream(kept, "ts", HOUR_S, 10, [], "event_count", delay_s).select(
+    counts = sliding_counts_stream(kept, "ts", HOUR_S, 10, [], "event_count", delay_s, by_pane=True).select(
         "window_start", "window_end", F.lit("app marketing").alias("channel"), F.lit("total").alias("behavior"), "event_count"
     )
     return io.start(counts, io.append_batches(out, _text_bounds), checkpoint, **trigger)
@@ -186,7 +185,7 @@ def start_marketing_total(events: DataFrame, out: str, checkpoint: str, *, delay
 
 @in_utc
 def start_ad_clicks_by_province(clicks: DataFrame, out: str, checkpoint: str, *, delay_s: float = 0, **trigger) -> StreamingQuery:
-    counts = sliding_counts_stream(clicks.select("province", "ts"), "ts", HOUR_S, 5, ["province"], "click_count", delay_s)
+    counts = sliding_counts_stream(clicks.select("province", "ts"), "ts", HOUR_S, 5, ["province"], "click_count", delay_s, by_pane=True)
     return io.start(counts, io.append_batches(out, _text_bounds), checkpoint, **trigger)
 
 
@@ -221,10 +220,9 @@ def start_unique_visitors(behavior: DataFrame, out: str, checkpoint: str, *, del
 
 def first_seen_offsets_stream(behavior: DataFrame, delay_s: float = 0) -> DataFrame:
     """Each (hour, bitmap offset) once, at its first view; state ends with the hour."""
-    views = behavior.where(is_view("behavior")).select(
-        tumbling_start("ts", HOUR_S).alias("window_start"), bitmap_offset("user_id").alias("offset")
-    )
-    return views.withWatermark("window_start", _interval(delay_s)).dropDuplicates(["window_start", "offset"])
+    views = behavior.where(is_view("behavior")).withWatermark("ts", _interval(delay_s))
+    hours = views.select(F.window("ts", f"{HOUR_S} seconds").alias("hour"), bitmap_offset("user_id").alias("offset"))
+    return hours.dropDuplicates(["hour", "offset"]).select(F.col("hour.start").alias("window_start"), "offset")
 
 
 def _upsert_running_counts(path: str):
@@ -384,11 +382,11 @@ def start_order_timeouts(orders: DataFrame, paid_out: str, timeout_out: str, che
 
 
 def order_payment_status_stream_frame(
-    orders: DataFrame, timeout_s: float = 15 * 60, retention_s: float = RETENTION_S, delay_s: float = 0
+    orders: DataFrame, timeout_s: float = 15 * 60, age_s: float = ORDER_AGE_S, delay_s: float = 0
 ) -> DataFrame:
-    """Status changes of orders; all accepted events count towards the retention clock."""
+    """Status changes of orders; events more than ``age_s`` after an order's first one are ignored."""
     kinds = _order_events(orders)
-    machine = PaymentStatus(int(timeout_s * MICROS_PER_SECOND), int(retention_s * MICROS_PER_SECOND))
+    machine = PaymentStatus(int(timeout_s * MICROS_PER_SECOND), int(age_s * MICROS_PER_SECOND))
     changes = run_in_order(kinds, ["order_id"], machine, ["kind"], delay_s=delay_s, output_mode="update")
     return changes.select("order_id", "status", *_us_to_ts("create_us", "pay_us"), "revision")
 
@@ -454,7 +452,7 @@ def start_match_transactions(orders: DataFrame, receipts: DataFrame, out: str, c
 
 
 def reconcile_stream_frame(
-    orders: DataFrame, receipts: DataFrame, tolerance_s: float = 5, retention_s: float = RETENTION_S, delay_s: float = 3
+    orders: DataFrame, receipts: DataFrame, tolerance_s: float = 5, delay_s: float = 3
 ) -> DataFrame:
     """First pay and first receipt per tx_id from one stream of both, tagged by side."""
     pays = pays_of(orders).select(
@@ -463,7 +461,7 @@ def reconcile_stream_frame(
     got = receipts.select(
         "tx_id", "ts", F.lit("receipt").alias("side"), F.lit(None).cast("long").alias("order_id"), "pay_channel", "_file", "_row"
     )
-    machine = FirstPayAndReceipt(int(tolerance_s * MICROS_PER_SECOND), int(retention_s * MICROS_PER_SECOND))
+    machine = FirstPayAndReceipt(int(tolerance_s * MICROS_PER_SECOND))
     out = run_in_order(pays.unionByName(got), ["tx_id"], machine, ["side", "order_id", "pay_channel"], delay_s=delay_s)
     return out.select("tx_id", "status", "order_id", *_us_to_ts("pay_us", "receipt_us"), "pay_channel")
 

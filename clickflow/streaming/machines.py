@@ -152,15 +152,15 @@ class PaymentStatus:
 
     Emits a row whenever the status or its times change; timeout once event
     time reaches create + ``timeout_us`` without a pay.  Events more than
-    ``retention_us`` after the order's first event are ignored, and the state
-    is dropped then.
+    ``age_us`` after the order's first event are ignored.  The order stays
+    known, so such an event never counts as the start of a new one.
     """
 
     output_schema = _schema(order_id="long", status="string", create_us="long", pay_us="long", revision="long")
 
-    def __init__(self, timeout_us: int, retention_us: int):
+    def __init__(self, timeout_us: int, age_us: int):
         self.timeout_us = timeout_us
-        self.retention_us = retention_us
+        self.age_us = age_us
 
     def start(self) -> dict:
         return {"order": None, "first": None, "create": None, "pay": None, "said": None, "revision": 0}
@@ -186,7 +186,7 @@ class PaymentStatus:
     def on_event(self, st: dict, ev: dict, emit) -> None:
         if st["first"] is None:
             st.update(order=ev["order_id"], first=ev["_us"])
-        if ev["_us"] - st["first"] > self.retention_us:
+        if ev["_us"] - st["first"] > self.age_us:
             return
         if ev["kind"] == "create" and st["create"] is None:
             st["create"] = ev["_us"]
@@ -199,15 +199,11 @@ class PaymentStatus:
             self._report(st, now_us, emit)
 
     def wake_at(self, st: dict) -> int | None:
-        if st["first"] is None:
-            return None
-        wakes = [st["first"] + self.retention_us + 1]
-        if st["pay"] is None and st["create"] is not None:
-            wakes.append(st["create"] + self.timeout_us)
-        return min(wakes)
+        waiting = st["create"] is not None and st["pay"] is None and st["said"] is None
+        return st["create"] + self.timeout_us if waiting else None
 
     def finished(self, st: dict, now_us: int) -> bool:
-        return st["first"] is None or now_us - st["first"] > self.retention_us
+        return st["first"] is None
 
 
 class DailyCap:
@@ -266,17 +262,15 @@ class FirstPayAndReceipt:
 
     Matched when both are at most ``tolerance_us`` apart.  A side is reported
     unmatched once event time is ``tolerance_us`` past it with no partner in
-    reach.  Later pays and receipts of a settled id are ignored until
-    ``retention_us`` after its first event, when the state is dropped.
+    reach.  Settled ids stay known, so later pays and receipts of them are ignored.
     """
 
     output_schema = _schema(
         tx_id="string", status="string", order_id="long", pay_us="long", receipt_us="long", pay_channel="string"
     )
 
-    def __init__(self, tolerance_us: int, retention_us: int):
+    def __init__(self, tolerance_us: int):
         self.tolerance_us = tolerance_us
-        self.retention_us = retention_us
 
     def start(self) -> dict:
         return {"tx": None, "first": None, "pay": None, "order": None, "receipt": None, "channel": None, "pay_done": False, "receipt_done": False}
@@ -313,13 +307,11 @@ class FirstPayAndReceipt:
             self._settle(st, now_us, emit)
 
     def wake_at(self, st: dict) -> int | None:
-        if st["first"] is None:
-            return None
-        wakes = [st["first"] + self.retention_us + 1]
+        wakes = []
         for side, done in (("pay", "pay_done"), ("receipt", "receipt_done")):
             if st[side] is not None and not st[done]:
                 wakes.append(st[side] + self.tolerance_us + 1)
-        return min(wakes)
+        return min(wakes, default=None)
 
     def finished(self, st: dict, now_us: int) -> bool:
-        return st["first"] is None or now_us - st["first"] > self.retention_us
+        return st["first"] is None

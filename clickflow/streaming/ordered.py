@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 US = "_us"
 FILE = "_file"
@@ -96,7 +96,8 @@ def ordered_step(machine, key: tuple, pdfs: Iterator[pd.DataFrame], state: Group
         if wakes:
             state.setTimeoutTimestamp(_timeout_ms(min(wakes), wm_ms))
     columns = [f.name for f in machine.output_schema.fields]
-    yield pd.DataFrame(out, columns=columns) if out else pd.DataFrame({c: [] for c in columns})
+    # Whole numbers beside nulls would turn into floats and lose digits.
+    yield pd.DataFrame(out, columns=columns, dtype=object) if out else pd.DataFrame({c: [] for c in columns})
 
 
 def run_in_order(
@@ -116,13 +117,21 @@ def run_in_order(
     to the machine besides the key.  The watermark allows ``delay_s`` of
     disorder; rows behind it are dropped as late.
     """
-    delay_ms = int(round(delay_s * 1000))
+    # Spark drops rows at the watermark itself; a millisecond more keeps those exactly at the limit.
+    delay_ms = int(round(delay_s * 1000)) + 1
+    names = list(dict.fromkeys([*keys, *fields]))
+    # pandas would turn whole numbers beside nulls into floats, so they travel as text.
+    whole = [c for c in names if stream.schema[c].dataType == LongType()]
     prepared = stream.withWatermark(ts, f"{delay_ms} milliseconds").select(
-        *keys, *[c for c in fields if c not in keys], F.unix_micros(ts).alias(US), FILE, ROW, ts
+        *[F.col(c).cast("string").alias(c) if c in whole else c for c in names], F.unix_micros(ts).alias(US), FILE, ROW, ts
     )
 
+    def typed(pdf: pd.DataFrame) -> pd.DataFrame:
+        numbers = {c: pd.Series([None if pd.isna(v) else int(v) for v in pdf[c]], index=pdf.index, dtype=object) for c in whole}
+        return pdf.drop(columns=[ts]).assign(**numbers)
+
     def step(key, pdfs, state):
-        return ordered_step(machine, key, (pdf.drop(columns=[ts]) for pdf in pdfs), state)
+        return ordered_step(machine, key, map(typed, pdfs), state)
 
     return prepared.groupBy(*keys).applyInPandasWithState(
         step,
