@@ -16,7 +16,7 @@ from clickflow.llm.language import identify_languages
 from clickflow.llm.line_frequency import line_rules
 from clickflow.llm.main_text import main_text, minimum_cut
 from clickflow.llm.mixing import mix_sources
-from clickflow.llm.near_copies import near_copy_components
+from clickflow.llm.near_copies import near_copy_components, one_of_each_group
 from clickflow.llm.quotations import link_quotations
 from clickflow.llm.repeated_passages import remove_repeated_passages
 from clickflow.llm.site_quality import site_quality
@@ -63,21 +63,29 @@ def test_passages_are_cut_as_by_brute_force(documents):
         assert got[k] == bytes(b for b, out in zip(raw, gone, strict=True) if not out)
 
 
-def test_near_copies_are_joined_as_by_brute_force(documents):
+@pytest.mark.parametrize(("size", "share"), [(4, 85), (5, 80)])
+def test_near_copies_are_joined_as_by_brute_force(documents, size, share):
     sets = []
     for t in texts():
         w = words(t)
-        sets.append({tuple(w[k : k + 4]) for k in range(len(w) - 3)} or ({tuple(w)} if w else set()))
+        sets.append({tuple(w[k : k + size]) for k in range(len(w) - size + 1)} or ({tuple(w)} if w else set()))
     component = list(range(len(sets)))
     for _ in sets:
         for a, x in enumerate(sets):
             for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 85 * len(x | y):
+                if x and y and 100 * len(x & y) >= share * len(x | y):
                     component[a] = component[b] = min(component[a], component[b])
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_components(documents).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_components(documents, size, share).collect()}
     assert got == {k: (len(s), component[k]) for k, s in enumerate(sets)}
 
 
+def test_one_of_two_texts_with_another_word_stays(spark):
+    base = [f"w{k}" for k in range(50)]
+    other = [*base[:25], "other", *base[26:]]  # 41 of 51 five-word shingles in common
+    rows = [(1, " ".join(base)), (2, " ".join(other)), (3, " ".join(reversed(base)))]
+    assert {r["doc_id"] for r in one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {1, 3}
+
+
 def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 4)
     draw = random.Random(8)
@@ -94,7 +102,7 @@ def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
             for b, y in enumerate(sets):
                 if 100 * len(x & y) >= 85 * len(x | y):
                     component[a] = component[b] = min(component[a], component[b])
-    got = {r["doc_id"]: r["component_id"] for r in near_copy_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r["doc_id"]: r["component_id"] for r in near_copy_components(spark.createDataFrame(rows, "doc_id long, text string"), size=4, share=85).collect()}
     assert got == dict(enumerate(component)) and len(set(component)) > 1
 
 
