@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ BITS = 13
 #: A text counts as this many independent trigrams at most, since neighbouring trigrams overlap.
 EVIDENCE = 60.0
 
-#: Declared languages with a smaller share of the declaring documents are no class of their own.
-MIN_SHARE = 0.002
+#: Trigrams that estimate a language, however few of the documents declare it. Languages with fewer are not told apart.
+MIN_TRIGRAMS = 1000
 
 #: Documents that the prior of the level above weighs as much as.
 PRIOR_WEIGHT = 10.0
@@ -43,9 +44,13 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 @dataclass
 class TextModel:
-    """Log probability of each trigram bucket in each language, and the languages' shares."""
+    """Log probability of each trigram bucket in each language, and the languages' shares.
 
-    languages: list[str]
+    The last language is None. It stands for all that have no estimate: its trigrams are those of the languages with
+    too few, and otherwise all equally likely.
+    """
+
+    languages: list[str | None]
     table: np.ndarray
     shares: np.ndarray
 
@@ -64,7 +69,7 @@ class TextModel:
 
 
 def fit_text_model(documents: DataFrame, declared: str = "lang", text: str = "text") -> TextModel | None:
-    """Trigram counts of all documents by the language that they declare; None if none declares any."""
+    """Trigram counts of all documents by the language that they declare; None if no language has enough."""
 
     def count(batches):
         for batch in batches:
@@ -82,18 +87,21 @@ def fit_text_model(documents: DataFrame, declared: str = "lang", text: str = "te
             yield pa.RecordBatch.from_arrays([names, pa.array(bucket), pa.array(totals[row, bucket])], names=["language", "bucket", "n"])
 
     declaring = documents.where(F.col(declared).isNotNull()).select(declared, text)
-    shares = declaring.groupBy(F.col(declared).alias("language")).agg(F.count("*").alias("n"))
-    total = shares.agg(F.sum("n")).first()[0] or 0
-    classes = {r["language"]: r["n"] for r in shares.where(F.col("n") >= MIN_SHARE * total).collect()}
-    if not classes:
+    counts = declaring.mapInArrow(count, "language string, bucket long, n long")
+    counts = durable(counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")))
+    enough = counts.groupBy("language").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_TRIGRAMS)
+    languages = sorted(r["language"] for r in enough.collect())
+    if not languages:
         return None
-    languages = sorted(classes)
-    counts = declaring.where(F.col(declared).isin(languages)).mapInArrow(count, "language string, bucket long, n long")
-    table = np.full((1 << BITS, len(languages)), 0.5)
-    for r in counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")).collect():
-        table[r["bucket"], languages.index(r["language"])] += r["n"]
-    weight = np.array([classes[x] for x in languages], dtype=float)
-    return TextModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32), weight / weight.sum())
+    known = lambda column: F.when(F.col(column).isin(languages), F.col(column)).alias("of")
+    place = lambda rows: pc.index_in(rows["of"], pa.array(languages)).fill_null(len(languages)).to_numpy()
+    table = np.full((1 << BITS, len(languages) + 1), 0.5)
+    rows = counts.groupBy(known("language"), "bucket").agg(F.sum("n").alias("n")).toArrow()
+    table[rows["bucket"].to_numpy(), place(rows)] += rows["n"].to_numpy()
+    weight = np.ones(len(languages) + 1)
+    rows = declaring.groupBy(known(declared)).agg(F.count("*").alias("n")).toArrow()
+    weight[place(rows)] = rows["n"].to_numpy()
+    return TextModel([*languages, None], np.log(table / table.sum(axis=0)).astype(np.float32), weight / weight.sum())
 
 
 def _sums(frame: DataFrame, keys: list[Column], n: int, name: str) -> DataFrame:
@@ -111,9 +119,13 @@ def identify_languages(documents: DataFrame, declared: str = "lang", host: str =
     distribution where a host has few documents, as that leans on the whole table's. A document's own share is
     taken out of its host's sums.
 
-    Returns all columns but the text, with language, probability and accepted. A document without letters has
-    no language and isn't accepted, nor is one whose best language is less probable than `min_probability`. A
-    missing declaration or host is a value of its own. If no document declares a language, none is accepted.
+    Every declared language with enough text for an estimate is told apart, however rare it is. A text that fits
+    none of them better than evenly drawn trigrams is in an unknown language.
+
+    Returns all columns but the text, with language, probability and accepted. A document without letters or in an
+    unknown language has no language and isn't accepted, nor is one whose best language is less probable than
+    `min_probability`. A missing declaration or host is a value of its own. If no declared language has enough
+    text, no document is accepted.
     """
     model = fit_text_model(documents, declared, text)
     if model is None:
@@ -162,9 +174,9 @@ def identify_languages(documents: DataFrame, declared: str = "lang", host: str =
     names = F.array(*map(F.lit, model.languages))
     return (
         joined.withColumn("__fused", fused)
-        .withColumn("probability", F.when(F.col("__trigrams") > 0, 1 / size(F.transform("__fused", lambda x: F.exp(x - best)))).otherwise(0.0))
         .withColumn("language", F.when(F.col("__trigrams") > 0, F.element_at(names, F.array_position("__fused", best).cast("int"))))
-        .withColumn("accepted", F.col("probability") >= min_probability)
+        .withColumn("probability", F.when(F.col("language").isNotNull(), 1 / size(F.transform("__fused", lambda x: F.exp(x - best)))).otherwise(0.0))
+        .withColumn("accepted", F.col("language").isNotNull() & (F.col("probability") >= min_probability))
         .drop("__text", "__share", "__trigrams", "__suffix", "__fused", "__as_declared", "__declared", "__as_suffix", "__of_suffix", "__as_host", "__of_host")
     )
 

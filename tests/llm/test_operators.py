@@ -149,6 +149,17 @@ def test_declared_language_and_text_agree(spark):
     assert got[60]["accepted"] and not got[62]["accepted"]
 
 
+def test_rare_languages_are_told_apart_and_others_unknown(spark):
+    draw = random.Random(9)
+    say = lambda letters, n: " ".join("".join(draw.choices(letters, k=4)) for _ in range(n))
+    rows = [(k, say("abcd" if k % 2 else "wxyz", 40), "ab" if k % 2 else "wx", "h") for k in range(3000)]
+    rows += [(3000 + k, say("mnop", 200), "mn", "h") for k in range(3)]  # 0.1 % of the documents
+    rows += [(3003, say("mnop", 40), None, "h"), (3004, say("qrst", 40), None, "h"), (3005, say("efgh", 40), "ef", "h")]
+    got = {r["doc_id"]: r for r in identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert [(got[k]["language"], got[k]["accepted"]) for k in (0, 1, 3000, 3002, 3003)] == [("wx", True), ("ab", True), *[("mn", True)] * 3]
+    assert [(got[k]["language"], got[k]["accepted"]) for k in (3004, 3005)] == [(None, False)] * 2
+
+
 def test_sites_without_a_model_lean_on_nothing(documents):
     got = {r["doc_id"]: r for r in site_quality(documents, None).collect()}
     assert got[0]["probability"] == pytest.approx(0.5) and not got[8]["kept"]
