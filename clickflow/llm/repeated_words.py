@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.llm.shards import Layout, bits_from_bytes, bits_to_bytes
-from clickflow.llm.text import SPACED, mix, run_hashes, utf8, word_bounds
+from clickflow.llm.text import SPACED, distinct, mix, run_hashes, utf8, word_bounds
 from clickflow.sources.tables import read_table
 
 #: Words of a block. The edges of a tree are labelled with whole blocks, each known by 32 bits of its hash.
@@ -154,7 +154,7 @@ def remove_repeated_words(documents: DataFrame, length: int = 20, group_size: in
         return pa.table({"bucket": buckets[first], "shard": pa.array(np.full(len(first), shard)), **packed})
 
     def lookups(table: pa.Table) -> pa.Table:
-        pairs = np.unique(Words.of(table["text"]).pairs()[0])
+        pairs = distinct(Words.of(table["text"]).pairs()[0])
         return sent(table["__shard"][0].as_py(), top(pairs), pairs=(pairs >> np.uint64(32 - bits)).astype(np.uint32))
 
     def answer(table: pa.Table, edges: np.ndarray, flags: np.ndarray, stage: int) -> pa.Table:

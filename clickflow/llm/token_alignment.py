@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import types as T
 
 from clickflow.llm.frames import durable, small
 from clickflow.llm.shards import Layout
-from clickflow.llm.text import run_hashes, utf8
+from clickflow.llm.text import distinct, run_hashes, utf8
 from clickflow.sources.tables import read_table
 
 #: Visible ASCII bytes. Texts are cut before a space that follows one of them.
@@ -26,6 +29,10 @@ VISIBLE = np.zeros(256, dtype=bool)
 VISIBLE[33:127] = True
 
 
+#: The pattern by which byte-level vocabularies split a text into words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
 @dataclass
 class Vocabulary:
     """A tokenizer: the bytes of each id, and a function from texts that begin with a space to lists of ids."""
@@ -37,8 +44,22 @@ class Vocabulary:
 
     @classmethod
     def of(cls, pieces: list[bytes], encode: Callable[[list[str]], list[list[int]]]) -> Vocabulary:
-        """by_word: no piece has a space after another character, so parts that begin with a space are encoded alike alone."""
-        return cls(pa.array(pieces, pa.large_binary()), np.array([len(p) for p in pieces]), encode, not any(b" " in p.lstrip(b" ") for p in pieces))
+        """by_word: no piece has a space after a visible ASCII character, so texts cut there have the same tokens."""
+        return cls(pa.array(pieces, pa.large_binary()), np.array([len(p) for p in pieces]), encode, not any(re.search(rb"[!-~] ", p) for p in pieces))
+
+
+def _encoder_by_rank(file: dict, pieces: list[bytes]) -> Callable[[list[str]], list[list[int]]] | None:
+    """A faster encoder with the same results, for files whose ids are in the order of their merges and whose words are split by the usual pattern."""
+    model, split = file["model"], file.get("pre_tokenizer") or {}
+    merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model.get("merges", [])]
+    in_order = [model["vocab"].get(m) for m in merges] == list(range(256, 256 + len(merges)))
+    if not in_order or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True) or file.get("normalizer"):
+        return None
+    from tiktoken import Encoding
+
+    ranks = {pieces[k]: k for k in range(256 + len(merges))}
+    encoding = Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: [encoding.encode_ordinary(t) for t in texts]
 
 
 @lru_cache(maxsize=4)
@@ -54,8 +75,9 @@ def load_vocabulary(kind: str, content: bytes) -> Vocabulary:
         own = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in own]
         byte = {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(others)}
-        pieces = [tokenizer.id_to_token(k) or "" for k in range(tokenizer.get_vocab_size())]
-        return Vocabulary.of([bytes(byte[c] for c in p if c in byte) for p in pieces], lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        pieces = [bytes(byte[c] for c in tokenizer.id_to_token(k) or "" if c in byte) for k in range(tokenizer.get_vocab_size())]
+        by_rank = _encoder_by_rank(json.loads(content), pieces)
+        return Vocabulary.of(pieces, by_rank or (lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]))
     if kind == ".model":
         from sentencepiece import SentencePieceProcessor
 
@@ -156,6 +178,13 @@ def _numbers(size: int) -> tuple[pa.Array, pa.Array, pa.Array]:
     return tuple(pa.array([f"{k}{mark}" for k in range(size)], pa.large_string()) for mark in ",|;")
 
 
+def _lists(encoded: list[list[int]]) -> pa.Array:
+    """Lists of ids, in as few bytes as they fit."""
+    offsets = np.cumsum([0, *map(len, encoded)])
+    ids = np.fromiter(chain.from_iterable(encoded), dtype=np.int64, count=offsets[-1])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.uint16 if ids.max(initial=0) < 1 << 16 else np.uint32)))
+
+
 class Aligned:
     """The tokens of a shard's texts on both sides.
 
@@ -163,29 +192,36 @@ class Aligned:
     texts that have tokens, `part` the parts of each in order, and `edges` where those of a text begin and end.
     """
 
-    def __init__(self, texts: pa.ChunkedArray, first: Vocabulary, second: Vocabulary) -> None:
+    def __init__(self, texts: pa.ChunkedArray, first: Vocabulary, second: Vocabulary, encoded: bytes | None = None) -> None:
+        """encoded: the tokens of the parts, if they are known from another alignment of the same texts."""
         texts = pc.fill_null(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts, "").cast(pa.large_string())
         filled = pc.greater(pc.binary_length(texts), 0)
         data, offsets = utf8(pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts.filter(filled), pa.scalar(" ", pa.large_string())))
         starts = np.zeros(len(data), dtype=bool)
         if first.by_word and second.by_word:
             starts[1:] = (data[1:] == 32) & VISIBLE[data[:-1]]
+            # Models give no tokens for a part that is only the space before it.
+            starts[offsets[1:] - 1] = False
         starts[offsets[:-1]] = True
         starts = np.flatnonzero(starts)
         _, one, part = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), run_hashes(data, starts)]), return_index=True, return_inverse=True)
         sizes = np.diff(np.append(starts, len(data)))[one]
         ends = np.cumsum(sizes)
         raw = data[np.repeat(starts[one] - (ends - sizes), sizes) + np.arange(sizes.sum())]
-        whole = raw.tobytes()
-        words = [whole[x:y].decode() for x, y in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
-
-        same, sides = np.ones(len(words), dtype=bool), []
-        for vocabulary in (first, second):
-            encoded = vocabulary.encode(words) if words else []
-            counts = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-            ids = np.fromiter((k for e in encoded for k in e), dtype=np.int64, count=counts.sum())
+        if encoded is None:
+            whole = raw.tobytes()
+            words = [whole[x:y].decode() for x, y in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+            tokens = pa.record_batch([_lists(v.encode(words) if words else []) for v in (first, second)], names=["a", "b"])
+        else:
+            tokens = pa.ipc.open_stream(encoded).read_all().combine_chunks()
+        self.tokens = tokens
+
+        same, sides = np.ones(len(sizes), dtype=bool), []
+        for vocabulary, own in ((first, tokens["a"]), (second, tokens["b"])):
+            own = own.combine_chunks() if isinstance(own, pa.ChunkedArray) else own
+            counts, ids = np.diff(own.offsets.to_numpy()), own.values.to_numpy().astype(np.int64)
             owner = np.repeat(np.arange(len(counts)), counts)
-            same &= np.bincount(owner, weights=vocabulary.sizes[ids], minlength=len(words)).astype(np.int64) == sizes
+            same &= np.bincount(owner, weights=vocabulary.sizes[ids], minlength=len(sizes)).astype(np.int64) == sizes
             sides.append((vocabulary, ids, owner, counts))
         for vocabulary, ids, owner, _ in sides:
             made = utf8_bytes(vocabulary.pieces.take(pa.array(ids[same[owner]])))
@@ -208,6 +244,13 @@ class Aligned:
         own = same[owner]
         return vocabulary, ids[own], (np.cumsum(same) - 1)[owner[own]], counts[same]
 
+    def encoded(self) -> bytes:
+        """The tokens of the parts, for another alignment of the same texts."""
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, self.tokens.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write(self.tokens)
+        return sink.getvalue().to_pybytes()
+
     def pairs(self) -> np.ndarray:
         """The two ids of each link as one number."""
         return self.a.ids[self.link_a] << 32 | self.b.ids[self.link_b]
@@ -225,14 +268,14 @@ class Aligned:
     def texts_with_pair(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of ids, and in how many texts each is linked."""
         pairs, pair = np.unique(self.pairs(), return_inverse=True)
-        held = np.unique(self.a.part[self.link_a] * len(pairs) + pair)
+        held = distinct(self.a.part[self.link_a] * len(pairs) + pair)
         n = np.bincount(held // max(1, len(pairs)), minlength=len(self.a.counts))
         text = np.repeat(np.arange(len(self.rows)), np.diff(self.edges))
-        seen = np.unique(text * len(n) + self.part)
+        seen = distinct(text * len(n) + self.part)
         text, part = seen // max(1, len(n)), seen % max(1, len(n))
         more = n[part]
         at = np.repeat((np.cumsum(n) - n)[part] - (np.cumsum(more) - more), more) + np.arange(more.sum())
-        linked = np.unique(np.repeat(text, more) * len(pairs) + held[at] % max(1, len(pairs)))
+        linked = distinct(np.repeat(text, more) * len(pairs) + held[at] % max(1, len(pairs)))
         return pairs, np.bincount(linked % max(1, len(pairs)), minlength=len(pairs))
 
 
@@ -262,11 +305,17 @@ def align_tokens(documents: DataFrame, first: str | Path, second: str | Path) ->
     placed = Layout.of(documents).placed(documents.select(*(F.col(f"`{c}`") for c in rest)))
 
     def linked(table: pa.Table) -> pa.Table:
-        pairs, n = Aligned(table["text"], *(load_vocabulary(*f) for f in files.value)).texts_with_pair()
-        return pa.table({"shard": pa.array(np.full(len(pairs), table["__shard"][0].as_py()), pa.int64()), "a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n})
+        texts = Aligned(table["text"], *(load_vocabulary(*f) for f in files.value))
+        pairs, n = texts.texts_with_pair()
+        # The first row carries the tokens.
+        columns = [pa.array([None, *x.tolist()], pa.int64()) for x in (pairs >> 32, pairs & 0xFFFFFFFF, n)]
+        tokens = pa.array([texts.encoded(), *[None] * len(pairs)], pa.binary())
+        return pa.table([pa.array(np.full(len(tokens), table["__shard"][0].as_py()), pa.int64()), *columns, tokens], names=["shard", "a", "b", "n", "tokens"])
 
     def describe(docs: pa.Table, counted: pa.Table) -> pa.Table:
-        texts = Aligned(docs["text"], *(load_vocabulary(*f) for f in files.value))
+        tokens = counted["tokens"].drop_null()[0].as_py()
+        counted = counted.filter(counted["a"].is_valid())
+        texts = Aligned(docs["text"], *(load_vocabulary(*f) for f in files.value), tokens)
         known = counted["a"].to_numpy() << 32 | counted["b"].to_numpy()
         order = np.argsort(known)
         place = order[np.searchsorted(known[order], texts.pairs())]
@@ -280,10 +329,12 @@ def align_tokens(documents: DataFrame, first: str | Path, second: str | Path) ->
             hashes[row] = hashlib.sha256(b"".join([parts[p] for p in texts.part[x:y].tolist()])[:-1]).hexdigest()
         return pa.table([*(docs[c] for c in rest), *(pa.array(c) for c in columns), pa.array(hashes, pa.string())], names=[*rest, *added.names])
 
-    asked = durable(placed.groupBy("__shard").applyInArrow(linked, "shard long, a long, b long, n long"))
+    found = durable(placed.groupBy("__shard").applyInArrow(linked, "shard long, a long, b long, n long, tokens binary"))
+    asked = found.where("a IS NOT NULL").select("shard", "a", "b", "n")
     counts = asked.groupBy("a", "b").agg(F.sum("n").alias("n"))
     best = counts.groupBy("a").agg(F.max("n").alias("best"))
     answers = asked.select("shard", "a", "b").join(counts, ["a", "b"]).join(small(best, len(size), 1 << 20), "a")
+    answers = answers.unionByName(found.where("a IS NULL").select("shard", "tokens"), allowMissingColumns=True)
     schema = T.StructType([*(documents.schema[c] for c in rest), *added.fields])
     return placed.groupBy("__shard").cogroup(answers.groupBy("shard")).applyInArrow(describe, schema)
 
