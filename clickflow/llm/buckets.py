@@ -58,14 +58,22 @@ def by_bucket(sent: DataFrame, reply: Callable[[int, pa.Table], pa.Table], schem
     return sent.groupBy("bucket").applyInArrow(run, schema)
 
 
+def pieces(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in slices of about `limit` bytes or less, one row at least."""
+    for batch in batches:
+        step = max(1, int(batch.num_rows * limit / max(1, batch.nbytes)))
+        for at in range(0, batch.num_rows, step):
+            yield batch.slice(at, step)
+
+
 def concatenated(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """Batches joined to tables of about `limit` bytes, so that more values share a packed row."""
+    """Small batches joined and large ones cut to tables of about `limit` bytes, so that many values share a packed row."""
     held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= limit:
+    for batch in pieces(batches, limit):
+        if held and size + batch.nbytes > limit:
             yield pa.Table.from_batches(held)
             held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
     if held:
         yield pa.Table.from_batches(held)

@@ -6,7 +6,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from clickflow.llm.frames import durable, small
 from clickflow.llm.shards import Layout
-from clickflow.llm.text import distinct, run_hashes, utf8
+from clickflow.llm.text import run_hashes, utf8
 from clickflow.sources.tables import read_table
 
 #: Visible ASCII bytes. Texts are cut before a space that follows one of them.
@@ -178,13 +178,6 @@ def _numbers(size: int) -> tuple[pa.Array, pa.Array, pa.Array]:
     return tuple(pa.array([f"{k}{mark}" for k in range(size)], pa.large_string()) for mark in ",|;")
 
 
-def _lists(encoded: list[list[int]]) -> pa.Array:
-    """Lists of ids, in as few bytes as they fit."""
-    offsets = np.cumsum([0, *map(len, encoded)])
-    ids = np.fromiter(chain.from_iterable(encoded), dtype=np.int64, count=offsets[-1])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.uint16 if ids.max(initial=0) < 1 << 16 else np.uint32)))
-
-
 class Aligned:
     """The tokens of a shard's texts on both sides.
 
@@ -192,8 +185,7 @@ class Aligned:
     texts that have tokens, `part` the parts of each in order, and `edges` where those of a text begin and end.
     """
 
-    def __init__(self, texts: pa.ChunkedArray, first: Vocabulary, second: Vocabulary, encoded: bytes | None = None) -> None:
-        """encoded: the tokens of the parts, if they are known from another alignment of the same texts."""
+    def __init__(self, texts: pa.ChunkedArray, first: Vocabulary, second: Vocabulary) -> None:
         texts = pc.fill_null(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts, "").cast(pa.large_string())
         filled = pc.greater(pc.binary_length(texts), 0)
         data, offsets = utf8(pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts.filter(filled), pa.scalar(" ", pa.large_string())))
@@ -208,20 +200,16 @@ class Aligned:
         sizes = np.diff(np.append(starts, len(data)))[one]
         ends = np.cumsum(sizes)
         raw = data[np.repeat(starts[one] - (ends - sizes), sizes) + np.arange(sizes.sum())]
-        if encoded is None:
-            whole = raw.tobytes()
-            words = [whole[x:y].decode() for x, y in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
-            tokens = pa.record_batch([_lists(v.encode(words) if words else []) for v in (first, second)], names=["a", "b"])
-        else:
-            tokens = pa.ipc.open_stream(encoded).read_all().combine_chunks()
-        self.tokens = tokens
-
-        same, sides = np.ones(len(sizes), dtype=bool), []
-        for vocabulary, own in ((first, tokens["a"]), (second, tokens["b"])):
-            own = own.combine_chunks() if isinstance(own, pa.ChunkedArray) else own
-            counts, ids = np.diff(own.offsets.to_numpy()), own.values.to_numpy().astype(np.int64)
+        whole = raw.tobytes()
+        words = [whole[x:y].decode() for x, y in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+
+        same, sides = np.ones(len(words), dtype=bool), []
+        for vocabulary in (first, second):
+            encoded = vocabulary.encode(words) if words else []
+            counts = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
+            ids = np.fromiter(chain.from_iterable(encoded), dtype=np.int64, count=counts.sum())
             owner = np.repeat(np.arange(len(counts)), counts)
-            same &= np.bincount(owner, weights=vocabulary.sizes[ids], minlength=len(sizes)).astype(np.int64) == sizes
+            same &= np.bincount(owner, weights=vocabulary.sizes[ids], minlength=len(words)).astype(np.int64) == sizes
             sides.append((vocabulary, ids, owner, counts))
         for vocabulary, ids, owner, _ in sides:
             made = utf8_bytes(vocabulary.pieces.take(pa.array(ids[same[owner]])))
@@ -244,39 +232,31 @@ class Aligned:
         own = same[owner]
         return vocabulary, ids[own], (np.cumsum(same) - 1)[owner[own]], counts[same]
 
-    def encoded(self) -> bytes:
-        """The tokens of the parts, for another alignment of the same texts."""
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, self.tokens.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write(self.tokens)
-        return sink.getvalue().to_pybytes()
-
-    def pairs(self) -> np.ndarray:
-        """The two ids of each link as one number."""
-        return self.a.ids[self.link_a] << 32 | self.b.ids[self.link_b]
-
     def per_text(self, per_part: np.ndarray) -> np.ndarray:
         """Sums over the parts of each text."""
         return np.add.reduceat(per_part[self.part], self.edges[:-1]) if len(self.part) else np.zeros(0, dtype=np.int64)
 
-    def per_part(self, per_link: np.ndarray) -> np.ndarray:
-        """Sums over the links of each part."""
-        out = np.zeros(len(self.a.counts), dtype=np.int64)
-        np.add.at(out, self.a.part[self.link_a], per_link)
-        return out
-
-    def texts_with_pair(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of ids, and in how many texts each is linked."""
-        pairs, pair = np.unique(self.pairs(), return_inverse=True)
-        held = distinct(self.a.part[self.link_a] * len(pairs) + pair)
-        n = np.bincount(held // max(1, len(pairs)), minlength=len(self.a.counts))
+    def linked_ids(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of ids that each text links: text (counted without those that have no tokens), either id, and how often."""
+        pairs, pair = np.unique(self.a.ids[self.link_a] << 32 | self.b.ids[self.link_b], return_inverse=True)
+        owner = self.a.part[self.link_a]
+        order = np.argsort(owner, kind="stable")
+        n = np.bincount(owner, minlength=len(self.a.counts))
         text = np.repeat(np.arange(len(self.rows)), np.diff(self.edges))
-        seen = distinct(text * len(n) + self.part)
-        text, part = seen // max(1, len(n)), seen % max(1, len(n))
+        seen, times = _summed(text * len(n) + self.part, np.ones(len(text), dtype=np.int64))
+        text, part = np.divmod(seen, max(1, len(n)))
         more = n[part]
         at = np.repeat((np.cumsum(n) - n)[part] - (np.cumsum(more) - more), more) + np.arange(more.sum())
-        linked = distinct(np.repeat(text, more) * len(pairs) + held[at] % max(1, len(pairs)))
-        return pairs, np.bincount(linked % max(1, len(pairs)), minlength=len(pairs))
+        linked, times = _summed(np.repeat(text, more) * len(pairs) + pair[order[at]], np.repeat(times, more))
+        text, pair = np.divmod(linked, max(1, len(pairs)))
+        return text, pairs[pair] >> 32, pairs[pair] & 0xFFFFFFFF, times
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and the sum of the values of each."""
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[: len(keys)])
+    return keys[order[first]], np.add.reduceat(values[order], first) if len(first) else values
 
 
 def utf8_bytes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -287,60 +267,84 @@ def utf8_bytes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8)[edges[0] : edges[-1]] if data is not None and data.size else np.zeros(0, dtype=np.uint8)
 
 
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of one length as compressed bytes."""
+    return pa.compress(np.stack(columns).astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Array | pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """The three columns of all packed values, one after the other."""
+    parts = [np.frombuffer(pa.decompress(x.as_buffer(), 12 * n, "zstd"), dtype=np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(3, -1) for x, n in zip(packed, sizes.tolist(), strict=True) if n]
+    return np.concatenate([np.zeros((3, 0), dtype=np.uint32), *parts], axis=1).astype(np.int64)
+
+
 def align_tokens(documents: DataFrame, first: str | Path, second: str | Path) -> DataFrame:
     """How the tokens of two tokenizers (paths of their files) line up in each text.
 
-    Both encode a space and the text. Adds to the columns of `documents`, in place of columns with these names:
-    n_a and n_b (tokens of either), n_groups (stretches between places where tokens of both end), n_links (pairs of
-    tokens that overlap), n_best (links whose two ids are linked in as many documents as the first id is with any),
-    count_sum (documents that link the two ids, summed over the links) and groups_sha256 (hash of the ids of all
-    groups). A text that is null, empty or not given back exactly by both has no tokens: zeros and an empty text. Each
-    row counts as a document, repeated ones too.
+    Both encode a space and the text. Returns the columns of `documents` but for text, and, in place of columns with
+    these names: n_a and n_b (tokens of either), n_groups (stretches between places where tokens of both end), n_links
+    (pairs of tokens that overlap), groups_sha256 (hash of the ids of all groups), n_best (links whose two ids are
+    linked in as many documents as the first id is with any) and count_sum (documents that link the two ids, summed over
+    the links). A text that is null, empty or not given back exactly by both has no tokens: zeros and an empty hash.
+    Each row counts as a document, repeated ones too.
     """
     context = documents.sparkSession.sparkContext
     files = context.broadcast([(Path(p).suffix, Path(p).read_bytes()) for p in (first, second)])
-    size = load_vocabulary(*files.value[0]).pieces
-    added = T.StructType.fromDDL("n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
-    rest = [c for c in documents.columns if c not in added.names]
-    placed = Layout.of(documents).placed(documents.select(*(F.col(f"`{c}`") for c in rest)))
-
-    def linked(table: pa.Table) -> pa.Table:
-        texts = Aligned(table["text"], *(load_vocabulary(*f) for f in files.value))
-        pairs, n = texts.texts_with_pair()
-        # The first row carries the tokens.
-        columns = [pa.array([None, *x.tolist()], pa.int64()) for x in (pairs >> 32, pairs & 0xFFFFFFFF, n)]
-        tokens = pa.array([texts.encoded(), *[None] * len(pairs)], pa.binary())
-        return pa.table([pa.array(np.full(len(tokens), table["__shard"][0].as_py()), pa.int64()), *columns, tokens], names=["shard", "a", "b", "n", "tokens"])
-
-    def describe(docs: pa.Table, counted: pa.Table) -> pa.Table:
-        tokens = counted["tokens"].drop_null()[0].as_py()
-        counted = counted.filter(counted["a"].is_valid())
-        texts = Aligned(docs["text"], *(load_vocabulary(*f) for f in files.value), tokens)
+    n_first = len(load_vocabulary(*files.value[0]).pieces)
+    own = T.StructType.fromDDL("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string")
+    corpus = T.StructType.fromDDL("n_best long, count_sum long")
+    rest = [c for c in documents.columns if c not in {"text", *own.names, *corpus.names}]
+    placed = Layout.of(documents).placed(documents.select(*(F.col(f"`{c}`") for c in rest), "text"))
+    carried = T.StructType.fromDDL("__shard long, __pairs binary, __n_pairs long")
+
+    def describe(docs: pa.Table) -> pa.Table:
+        texts = Aligned(docs["text"], *(load_vocabulary(*f) for f in files.value))
+        groups, n_links = (np.bincount(part, minlength=len(texts.a.counts)) for part in (texts.a.part[texts.end_a], texts.a.part[texts.link_a]))
+        columns = np.zeros((4, docs.num_rows), dtype=np.int64)
+        columns[:, texts.rows] = [texts.per_text(s) for s in (texts.a.counts, texts.b.counts, groups, n_links)]
+        parts = group_texts(texts.a, texts.b, texts.end_a, texts.end_b)
+        text, *linked = texts.linked_ids()
+        hashes, pairs, n_pairs = [""] * docs.num_rows, [b""] * docs.num_rows, np.zeros(docs.num_rows, dtype=np.int64)
+        cuts = np.searchsorted(text, np.arange(len(texts.rows) + 1)).tolist()
+        for k, (row, x, y) in enumerate(zip(texts.rows.tolist(), texts.edges[:-1].tolist(), texts.edges[1:].tolist(), strict=True)):
+            hashes[row] = hashlib.sha256(b"".join([parts[p] for p in texts.part[x:y].tolist()])[:-1]).hexdigest()
+            pairs[row] = _packed(*(c[cuts[k] : cuts[k + 1]] for c in linked))
+            n_pairs[row] = cuts[k + 1] - cuts[k]
+        shard = docs["__shard"].cast(pa.int64())
+        return pa.table([*(docs[c] for c in rest), *(pa.array(c) for c in columns), pa.array(hashes, pa.string()), shard, pa.array(pairs, pa.binary()), pa.array(n_pairs)], names=[*rest, *own.names, *carried.names])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch["__n_pairs"].to_numpy()
+            a, b, _ = _unpacked(batch["__pairs"], n)
+            shards, shard = np.unique(np.repeat(batch["__shard"].to_numpy(), n), return_inverse=True)
+            pairs, pair = np.unique(a << 32 | b, return_inverse=True)
+            held, times = _summed(shard * len(pairs) + pair, np.ones(len(pair), dtype=np.int64))
+            shard, pair = np.divmod(held, max(1, len(pairs)))
+            yield pa.record_batch({"shard": shards[shard], "a": pairs[pair] >> 32, "b": pairs[pair] & 0xFFFFFFFF, "n": times})
+
+    def compare(docs: pa.Table, counted: pa.Table) -> pa.Table:
+        sizes = docs["__n_pairs"].to_numpy()
+        a, b, times = _unpacked(docs["__pairs"], sizes)
         known = counted["a"].to_numpy() << 32 | counted["b"].to_numpy()
         order = np.argsort(known)
-        place = order[np.searchsorted(known[order], texts.pairs())]
+        place = order[np.searchsorted(known[order], a << 32 | b)]
         n, best = counted["n"].to_numpy()[place], counted["best"].to_numpy()[place]
-        groups = np.bincount(texts.a.part[texts.end_a], minlength=len(texts.a.counts))
-        sums = [texts.a.counts, texts.b.counts, groups, *(texts.per_part(x) for x in (np.ones_like(n), n == best, n))]
-        columns = np.zeros((len(sums), docs.num_rows), dtype=np.int64)
-        columns[:, texts.rows] = [texts.per_text(s) for s in sums]
-        parts, hashes = group_texts(texts.a, texts.b, texts.end_a, texts.end_b), [""] * docs.num_rows
-        for row, x, y in zip(texts.rows.tolist(), texts.edges[:-1].tolist(), texts.edges[1:].tolist(), strict=True):
-            hashes[row] = hashlib.sha256(b"".join([parts[p] for p in texts.part[x:y].tolist()])[:-1]).hexdigest()
-        return pa.table([*(docs[c] for c in rest), *(pa.array(c) for c in columns), pa.array(hashes, pa.string())], names=[*rest, *added.names])
+        edges = np.append(0, np.cumsum(sizes))
+        sums = [np.diff(np.append(0, np.cumsum(x))[edges]) for x in (times * (n == best), times * n)]
+        return pa.table([*(docs[c] for c in (*rest, *own.names)), *(pa.array(x) for x in sums)], names=[*rest, *own.names, *corpus.names])
 
-    found = durable(placed.groupBy("__shard").applyInArrow(linked, "shard long, a long, b long, n long, tokens binary"))
-    asked = found.where("a IS NOT NULL").select("shard", "a", "b", "n")
+    kept = [documents.schema[c] for c in rest]
+    described = durable(placed.groupBy("__shard").applyInArrow(describe, T.StructType([*kept, *own.fields, *carried.fields])))
+    asked = described.select(*carried.names).mapInArrow(count, "shard long, a long, b long, n long")
     counts = asked.groupBy("a", "b").agg(F.sum("n").alias("n"))
     best = counts.groupBy("a").agg(F.max("n").alias("best"))
-    answers = asked.select("shard", "a", "b").join(counts, ["a", "b"]).join(small(best, len(size), 1 << 20), "a")
-    answers = answers.unionByName(found.where("a IS NULL").select("shard", "tokens"), allowMissingColumns=True)
-    schema = T.StructType([*(documents.schema[c] for c in rest), *added.fields])
-    return placed.groupBy("__shard").cogroup(answers.groupBy("shard")).applyInArrow(describe, schema)
+    answers = asked.select("shard", "a", "b").distinct().join(counts, ["a", "b"]).join(small(best, n_first, 1 << 20), "a")
+    return described.groupBy("__shard").cogroup(answers.groupBy("shard")).applyInArrow(compare, T.StructType([*kept, *own.fields, *corpus.fields]))
 
 
 def aligned_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Per document, how the tokens of a byte-level and of a piece vocabulary line up; their folder defaults to TOKENIZER_DIR."""
     folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return align_tokens(documents, folder / "byte_bpe_50k.json", folder / "piece_bpe_32k.model").drop("text")
+    return align_tokens(documents, folder / "byte_bpe_50k.json", folder / "piece_bpe_32k.model")

@@ -86,6 +86,16 @@ def test_one_of_two_texts_with_another_word_stays(spark):
     assert {r["doc_id"] for r in one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {1, 3}
 
 
+def test_repeated_and_missing_ids_lose_no_other_text(spark):
+    text = lambda name, n=40: " ".join(f"{name}{k}" for k in range(n))
+    near = text("a") + " more"
+    rows = [(1, text("a"), "x"), (2, near, "x"), (2, text("b"), "x"), (None, text("a"), "x"), (None, text("c"), "x"), (None, text("c"), "x")]
+    rows += [(3, text("d"), "x"), (3, text("d"), "y"), (4, None, "x"), (4, None, "x"), (5, "", "x")]
+    left = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    expected = [(1, text("a")), (2, text("b")), (None, text("c")), (3, text("d")), (4, None), (4, None), (5, "")]
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in left))) == sorted(map(str, expected))
+
+
 def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 4)
     draw = random.Random(8)

@@ -77,8 +77,9 @@ def test_tokens_are_aligned_as_by_plain_loops(spark, monkeypatch, shard):
     texts += texts[4:7]
     rows = [(k, t, "clash", "extra") for k, t in enumerate(texts)]
     got = align_tokens(spark.createDataFrame(rows, "doc_id long, text string, n_a string, size string"), *FILES).orderBy("doc_id")
-    assert got.columns[:3] == ["doc_id", "text", "size"]
-    assert [tuple(r) for r in got.drop("doc_id", "text", "size").collect()] == naive(texts)
+    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    assert sorted(got.columns) == sorted(["doc_id", "size", *names])
+    assert [tuple(r) for r in got.select(*names).collect()] == naive(texts)
 
 
 def test_gallop_finds_the_first_end_that_is_large_enough():
