@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.llm.buckets import bucket_bits, by_bucket, packed, unpacked
-from clickflow.llm.frames import shuffle_partitions
+from clickflow.llm.buckets import by_bucket, packed, unpacked
+from clickflow.llm.shards import Layout
 from clickflow.llm.suffixes import sort_suffixes
 from clickflow.llm.text import byte_sums, mix, utf8
 from clickflow.sources.tables import read_table
@@ -100,11 +100,15 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     hold, they send the text around, once for each content. Suffixes of these texts are sorted, and each shard
     learns which of its passages a smaller document of another shard holds.
     """
-    bits = bucket_bits(documents.sparkSession)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shuffle_partitions(documents.sparkSession)))
+    if length < ANCHOR:
+        raise ValueError(f"length must be at least {ANCHOR}")
+    if not isinstance(documents.schema["doc_id"].dataType, T.IntegralType):
+        raise TypeError("doc_id must be a whole number")
+    layout, place_type = Layout.of(documents), np.min_scalar_type(2 * length)
+    bits = layout.bits
     added = T.StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")
     rest = [c for c in documents.columns if c not in added.names]
-    placed = documents.select(*(F.col(f"`{c}`") for c in rest), shard.alias("__shard"))
+    placed = layout.placed(documents.select(*(F.col(f"`{c}`") for c in rest)))
 
     def anchors(table: pa.Table) -> pa.Table:
         _, _, found, _ = _opened(table, length)
@@ -122,24 +126,24 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
 
     def texts(left: pa.Table, right: pa.Table) -> pa.Table:
         names = ["bucket", "shard", "contents", "ids", "sizes", "texts", "n_bytes"]
-        if not left.num_rows or not right.num_rows:
+        if not left.num_rows:
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), *[pa.binary()] * 4, pa.int64())], names=names)
         data, _, found, ids = _opened(left, length)
         wanted = [np.frombuffer(x.as_buffer(), dtype=np.uint32).astype(np.uint64) + (np.uint64(b.as_py()) << np.uint64(32)) for b, x in zip(right["bucket"], right["anchors"], strict=True)]
-        elsewhere = np.isin(found.anchor >> np.uint64(32 - bits), np.concatenate(wanted))
+        elsewhere = np.isin(found.anchor >> np.uint64(32 - bits), np.concatenate([np.zeros(0, dtype=np.uint64), *wanted]))
         _, place, n = np.unique(found.anchor, return_inverse=True, return_counts=True)
         own = np.flatnonzero(elsewhere | (n[place] > 1))
         if len(own):
             own = own[_firsts(found.content[own], ids[own])[0]]
         sizes = (found.last - found.first)[own] + length
         at = np.repeat(found.first[own] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        buckets, columns = packed(found.anchor[own], bits, found.content[own], ids[own], sizes.astype(np.uint8), (data[at], sizes))
+        buckets, columns = packed(found.anchor[own], bits, found.content[own], ids[own], sizes.astype(place_type), (data[at], sizes))
         *columns, texts = columns[1:]
         small = pa.array([pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in texts], pa.binary())
         return pa.table([pa.array(buckets), pa.array(np.full(len(buckets), left["__shard"][0].as_py())), *columns, small, pc.binary_length(texts).cast(pa.int64())], names=names)
 
     def repeated(_: int, table: pa.Table) -> pa.Table:
-        contents, ids, sizes = (unpacked(table, c, t) for c, t in (("contents", np.uint64), ("ids", np.int64), ("sizes", np.uint8)))
+        contents, ids, sizes = (unpacked(table, c, t) for c, t in (("contents", np.uint64), ("ids", np.int64), ("sizes", place_type)))
         shards = np.repeat(table["shard"].to_numpy(), [len(x.as_buffer()) // 8 for x in table["ids"]])
         n = sizes.astype(np.int64) - length + 1
         text = np.concatenate([np.zeros(0, dtype=np.uint8), *(np.frombuffer(pa.decompress(x.as_buffer(), size.as_py(), "zstd"), dtype=np.uint8) for x, size in zip(table["texts"], table["n_bytes"], strict=True))])
@@ -163,8 +167,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
         run = np.repeat(low, high - low) + np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
         later = np.flatnonzero(ids > least)
         stretch = np.concatenate([np.repeat(first_of, high - low), later])
-        first = np.concatenate([place[edges][run], np.zeros(len(later), dtype=np.int64)]).astype(np.uint8)
-        last = np.concatenate([place[ends][run], n[later] - 1]).astype(np.uint8)
+        first = np.concatenate([place[edges][run], np.zeros(len(later), dtype=np.int64)]).astype(place_type)
+        last = np.concatenate([place[ends][run], n[later] - 1]).astype(place_type)
 
         ranked = np.argsort(shards[stretch], kind="stable")
         to, at = np.unique(shards[stretch[ranked]], return_index=True)
@@ -181,7 +185,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
             np.add.at(change, found.last[later] + length, -1)
         if len(ids) and right.num_rows:
             contents = unpacked(right, "contents", np.uint64)
-            first, last = (unpacked(right, c, np.uint8).astype(np.int64) for c in ("first", "last"))
+            first, last = (unpacked(right, c, place_type).astype(np.int64) for c in ("first", "last"))
             order = np.argsort(found.content, kind="stable")
             low, high = (np.searchsorted(found.content[order], contents, side=s) for s in ("left", "right"))
             n = high - low

@@ -47,19 +47,20 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_passages_are_cut_as_by_brute_force(documents):
+@pytest.mark.parametrize("length", [50, 200])
+def test_passages_are_cut_as_by_brute_force(documents, length):
     first: dict[bytes, int] = {}
     for k, t in enumerate(texts()):
         raw = (t or "").encode()
-        for p in range(len(raw) - 49):
-            first.setdefault(raw[p : p + 50], k)
-    got = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeated_passages(documents).collect()}
+        for p in range(len(raw) - length + 1):
+            first.setdefault(raw[p : p + length], k)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeated_passages(documents, length).collect()}
     for k, t in enumerate(texts()):
         raw = (t or "").encode()
         gone = np.zeros(len(raw), dtype=bool)
-        for p in range(len(raw) - 49):
-            if first[raw[p : p + 50]] < k:
-                gone[p : p + 50] = True
+        for p in range(len(raw) - length + 1):
+            if first[raw[p : p + length]] < k:
+                gone[p : p + length] = True
         assert got[k] == bytes(b for b, out in zip(raw, gone, strict=True) if not out)
 
 
