@@ -35,11 +35,12 @@ from clickflow.operators.ranking import top_n_per_window
 from clickflow.operators.reconcile import pays_of
 from clickflow.operators.arrival import CHUNK_ROWS
 from clickflow.operators.running import running_total
+from clickflow.operators.visits import VISIT_PAUSE_S, merged_spans, request_spans, visits
 from clickflow.operators.windows import with_tumbling_window
 from clickflow.session import in_utc
 from clickflow.sources.messages import POSITION, decode_values
 from clickflow.sources.tables import ARRIVAL
-from clickflow.sources.text import parse_access_lines
+from clickflow.sources.text import bad_rows, good_rows, parse_access_lines
 from clickflow.streaming import io
 from clickflow.streaming.machines import AdjacentFails, AnchoredBursts, CreateThenPay, DailyCap, FirstPayAndReceipt, PaymentStatus
 from clickflow.streaming.ordered import run_in_order
@@ -472,3 +473,27 @@ def start_reconcile_transactions(
 ) -> StreamingQuery:
     """Route matched, unmatched_pay and unmatched_receipt rows to their own outputs."""
     return io.start(reconcile_stream_frame(orders, receipts), io.route_batches(outputs, "status"), checkpoint, **trigger)
+
+
+# Visits --------------------------------------------------------------------
+
+
+@in_utc
+def start_client_visits(lines: DataFrame, spans: str, bad_lines: str, checkpoint: str, *, pause_s: int = VISIT_PAUSE_S, **trigger) -> StreamingQuery:
+    """Keep the requests of each client reduced to spans in ``spans``; unparseable lines go to ``bad_lines``.
+
+    No line is too late: spans can be merged in any order, so ``read_client_visits`` always gives the visits of all
+    lines read so far.  A retried batch replaces its own folder.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_access_lines(batch)
+        request_spans(good_rows(parsed), pause_s).write.mode("overwrite").parquet(io.batch_folder(spans, batch_id))
+        bad_rows(parsed).write.mode("overwrite").parquet(io.batch_folder(bad_lines, batch_id))
+
+    return io.start(lines, write, checkpoint, **trigger)
+
+
+def read_client_visits(spark: SparkSession, spans: str, *, pause_s: int = VISIT_PAUSE_S) -> DataFrame:
+    """The visits of all lines that ``start_client_visits`` has read."""
+    return visits(merged_spans(spark.read.parquet(spans)), pause_s)

@@ -7,7 +7,7 @@ seconds produce over a million rows there and run on the smallest scale.
 
 import pytest
 
-from clickflow.plans import ads, feeds, leaderboards, logins, marketing, orders, streams, traffic
+from clickflow.plans import ads, audit, feeds, journeys, leaderboards, logins, marketing, orders, streams, traffic
 from tests.oracle import assert_same
 
 CASES = [
@@ -40,6 +40,11 @@ CASES = [
     (orders.reconcile_transactions, orders.RECONCILE_TRANSACTIONS_SQL),
     (orders.reconcile_transactions_unbounded, orders.RECONCILE_TRANSACTIONS_UNBOUNDED_SQL),
     (feeds.parse_access_log, feeds.PARSE_ACCESS_LOG_SQL),
+    (journeys.client_visits, journeys.CLIENT_VISITS_SQL),
+    (journeys.item_conversion, journeys.ITEM_CONVERSION_SQL),
+    (journeys.install_funnel_by_channel, journeys.INSTALL_FUNNEL_BY_CHANNEL_SQL),
+    (journeys.account_risk_daily, journeys.ACCOUNT_RISK_DAILY_SQL),
+    (journeys.visitor_retention, journeys.VISITOR_RETENTION_SQL),
     (feeds.export_behavior_csv, feeds.EXPORT_BEHAVIOR_CSV_SQL),
     (streams.hot_items_viewed_stream, streams.HOT_ITEMS_VIEWED_STREAM_SQL),
     (streams.page_views_stream, streams.PAGE_VIEWS_STREAM_SQL),
@@ -76,6 +81,11 @@ def test_wide_windows(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sql, sf_small, approx=True)
 
 
+def test_late_event_audit(spark, odd_dir):
+    logs = audit.late_event_audit(spark, odd_dir).where("source <> 'action_messages'")
+    assert_same(logs, audit.LATE_EVENT_AUDIT_SQL, odd_dir, approx=True)
+
+
 def test_results_are_not_empty(spark, sf_small):
     for job in (leaderboards.hot_items_viewed, logins.consecutive_login_fails, orders.reconcile_transactions):
         assert job(spark, sf_small).limit(1).count() == 1
