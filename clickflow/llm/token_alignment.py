@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from clickflow.llm.frames import durable, small
 from clickflow.llm.shards import Layout
-from clickflow.llm.text import run_hashes, utf8
+from clickflow.llm.text import run_hashes, slices, utf8
 from clickflow.sources.tables import read_table
 
 #: Visible ASCII bytes. Texts are cut before a space that follows one of them.
@@ -29,6 +29,9 @@ VISIBLE = np.zeros(256, dtype=bool)
 VISIBLE[33:127] = True
 
 
+#: Text that is aligned at once; a longer document is aligned alone.
+PART_BYTES = 3 << 20
+
 #: The pattern by which byte-level vocabularies split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -298,6 +301,10 @@ def align_tokens(documents: DataFrame, first: str | Path, second: str | Path) ->
     carried = T.StructType.fromDDL("__shard long, __pairs binary, __n_pairs long")
 
     def describe(docs: pa.Table) -> pa.Table:
+        edges = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(docs["text"]), 0).to_numpy()))
+        return pa.concat_tables([describe_part(docs.slice(a, b - a)) for a, b in slices(edges, PART_BYTES)])
+
+    def describe_part(docs: pa.Table) -> pa.Table:
         texts = Aligned(docs["text"], *(load_vocabulary(*f) for f in files.value))
         groups, n_links = (np.bincount(part, minlength=len(texts.a.counts)) for part in (texts.a.part[texts.end_a], texts.a.part[texts.link_a]))
         columns = np.zeros((4, docs.num_rows), dtype=np.int64)
