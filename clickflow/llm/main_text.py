@@ -15,13 +15,16 @@ from clickflow.llm.frames import with_arrow_columns
 from clickflow.sources.tables import read_table
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|math|iframe|object|textarea|select|button|head|title"
+HIDDEN = "script|style|noscript|template|iframe|object|textarea|select|button|title|annotation|annotation-xml"
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 #: Elements that stand in a line of text; all others begin a new block.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output progress q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output progress q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
+)
 
 #: What an element says about the text inside it: positive for the article, negative for the rest.
 ELEMENTS = {"article": 8, "main": 6, "nav": -20, "footer": -20, "aside": -20, "form": -20, "menu": -20, "dialog": -20, "header": -6, "h1": 3, "p": 1, "blockquote": 1, "pre": 1}
@@ -35,8 +38,15 @@ OUTSIDE = re.compile(
 )
 INSIDE = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|text|main)(?:[_-]?(?:body|content|text))?(?=$|[\s_-])", re.I)
 
+#: Classes that tell what a page or a frame around the article also has, not what the element itself is.
+FRAME = re.compile(r"(?<!\S)(?:(?:has|with|without|no|category|tag|single)-\S+|(?:content|main|article|entry|post)-\S*(?:wrap|wrapper|container|inner|outer|layout))(?!\S)", re.I)
+
+#: What follows a tag's name. A quote only counts after an equals sign.
+ATTRIBUTES = r"(?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+"
+
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<svg(?=[\s/>]){ATTRIBUTES}(?<!/)>.*?(?:</svg\s*>|\Z)|"
+    rf"<(/?)([a-zA-Z][\w:-]*)({ATTRIBUTES})>|<[!?][^>]*>",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -63,6 +73,19 @@ class Block:
     text: str = ""
 
 
+def _said(name: str, words: str) -> int:
+    """What an element's class, id and role say about its text.
+
+    Those of the whole page say nothing. An article or main part is outside only if one of them is such a word as a whole.
+    """
+    words = "" if name in ("html", "body") else FRAME.sub("", words)
+    if name in ("article", "main"):
+        outside = any(m[0] == w for w in words.split() if (m := OUTSIDE.match(w)))
+    else:
+        outside = bool(OUTSIDE.search(words))
+    return -20 if outside else 4 if INSIDE.search(words) else 0
+
+
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page that hold text, in page order. End tags that match no open element are passed over."""
     root = Element("", None, 0, 0, False)
@@ -95,8 +118,7 @@ def page_blocks(page: str) -> list[Block]:
                     open_p = open_p.above
                 if open_p.name == "p" or open_p.name == name == "li":
                     at = open_p.above
-            said = " ".join(a or b or c for a, b, c in NAMES.findall(m[4])) if m[4] else ""
-            score = ELEMENTS.get(name, 0) + (-20 if said and OUTSIDE.search(said) else 4 if said and INSIDE.search(said) else 0)
+            score = ELEMENTS.get(name, 0) + (_said(name, " ".join(a or b or c for a, b, c in NAMES.findall(m[4]))) if m[4] else 0)
             if name == "header" and at.score > 0:
                 score = 0
             if not m[4].endswith("/"):
@@ -134,25 +156,29 @@ def minimum_cut(costs: list[int], edges: list[tuple[int, int, int]]) -> list[boo
     inside, and an edge (node, node, amount) its amount if it joins the two. Found as a maximum flow.
 
     Flow enters at the positive nodes and leaves at the negative ones. What can still be reached from a node with
-    flow to spare is inside.
+    flow to spare is inside. A search that finds no way out has found a closed part of the graph, which no later
+    search enters.
     """
     excess, ways = list(costs), [{} for _ in costs]
     for a, b, amount in edges:
         ways[a][b] = ways[a].get(b, 0) + amount
         ways[b][a] = ways[b].get(a, 0) + amount
+    inside = [False] * len(costs)
     for source in range(len(costs)):
-        while excess[source] > 0:
+        while excess[source] > 0 and not inside[source]:
             came, waiting, sink = {source: source}, deque([source]), None
             while waiting and sink is None:
                 node = waiting.popleft()
                 for other, room in ways[node].items():
-                    if room > 0 and other not in came:
+                    if room > 0 and other not in came and not inside[other]:
                         came[other] = node
                         if excess[other] < 0:
                             sink = other
                             break
                         waiting.append(other)
             if sink is None:
+                for node in came:
+                    inside[node] = True
                 break
             path, node = [], sink
             while node != source:
@@ -164,14 +190,6 @@ def minimum_cut(costs: list[int], edges: list[tuple[int, int, int]]) -> list[boo
                 ways[b][a] += flow
             excess[source] -= flow
             excess[sink] += flow
-    inside = [e > 0 for e in excess]
-    waiting = deque(k for k, x in enumerate(inside) if x)
-    while waiting:
-        node = waiting.popleft()
-        for other, room in ways[node].items():
-            if room > 0 and not inside[other]:
-                inside[other] = True
-                waiting.append(other)
     return inside
 
 

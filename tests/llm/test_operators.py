@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -242,6 +243,29 @@ def test_main_text_of_a_page():
     assert main_text(None) == main_text("") == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="single-post has-sidebar"><article>{}</article></body>',
+        '<div class="content-sidebar-wrap"><main>{}</main><aside>See our shop.</aside></div>',
+        '<article class="post category-legal">{}</article>',
+        "<html><head><title>Shop</title><meta charset=utf-8><body><article>{}</article>",
+        "<article><svg-icon></svg-icon><svg viewBox='0 0 1 1' /><svg><text>no</text></svg>{}</article>",
+        "<article title=don't>{}</article><div class='comments'><article class=comment><p>I liked this story very much, thanks.</p></article></div>",
+    ],
+)
+def test_articles_of_common_pages_are_kept(page):
+    story = "<p title=don't>The first long sentence of a story.</p><p>Here <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds, says the author.</p>"
+    assert main_text(page.replace("{}", story)) == "The first long sentence of a story.\nHere x=1 holds, says the author."
+
+
+def test_long_pages_take_time_in_proportion():
+    page = "<article>" + "<p>One more sentence of a very long story.</p>" * 20_000
+    start = time.monotonic()
+    assert main_text(page).count("\n") == 19_999
+    assert time.monotonic() - start < 20
+
+
 def test_quotes_become_links(spark):
     rows = [
         (1, 0, "Shall we meet? Monday is fine."),
