@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.events import event_is
@@ -34,12 +34,17 @@ def first_pay_after_create(
 
     Returns the create's columns plus ``status`` (paid when the pay comes less
     than ``limit_s`` after the create, else timeout), ``pay_ts`` and
-    ``pay_order_id`` (null on timeout).
+    ``pay_order_id`` (null on timeout).  With a key, one window over its few events is enough; the single
+    sequence of all orders is scanned in time buckets.
     """
     relevant = orders.where(event_is("event_type", "create") | event_is("event_type", "pay"))
     pay = F.when(event_is("event_type", "pay"), F.struct(F.col("ts").alias("ts"), F.col("order_id").alias("order_id")))
     marked = relevant.withColumn("_pay", pay)
-    scanned = fill_backward(marked, list(keys), ["ts", ARRIVAL], "_pay", "_next_pay", strictly_after=True, bucket_s=bucket_s)
+    if keys:
+        later = Window.partitionBy(*keys).orderBy(F.desc("ts"), F.desc(ARRIVAL)).rowsBetween(Window.unboundedPreceding, -1)
+        scanned = marked.withColumn("_next_pay", F.last("_pay", ignorenulls=True).over(later))
+    else:
+        scanned = fill_backward(marked, [], ["ts", ARRIVAL], "_pay", "_next_pay", strictly_after=True, bucket_s=bucket_s)
     creates = scanned.where(event_is("event_type", "create"))
     gap = F.unix_micros("_next_pay.ts") - F.unix_micros("ts")
     paid = F.col("_next_pay").isNotNull() & (gap < F.lit(int(limit_s * MICROS_PER_SECOND)))

@@ -108,10 +108,12 @@ def sliding_counts(
     size_us = size_s * MICROS_PER_SECOND
     extra = [F.col(min_end).alias("_min_end")] if min_end else []
     base = df.select(col_of(ts).alias("_ts"), *keys, *extra)
-    if not use_panes and not min_end:
-        exploded = expand_sliding(base, "_ts", size_s, slide_s)
-        return exploded.groupBy("window_start", "window_end", *keys).agg(F.count(F.lit(1)).alias(count_name))
     pane = _floor_to(micros("_ts"), slide_us)
+    if not use_panes and not min_end:
+        # counted first, so that the few counts are copied into their windows and not the rows
+        counted = base.withColumn("_ts", F.timestamp_micros(pane)).groupBy("_ts", *keys).agg(F.count(F.lit(1)).alias("_n"))
+        spread = expand_sliding(counted, "_ts", size_s, slide_s)
+        return spread.groupBy("window_start", "window_end", *keys).agg(F.sum("_n").alias(count_name))
     first_start = pane - F.lit(size_us - slide_us)
     if min_end:
         # earliest aligned start whose window ends after _min_end
