@@ -9,14 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.frames import with_arrow_columns
+from clickflow.llm.frames import durable, with_arrow_columns
 from clickflow.llm.text import ALPHANUMERIC, LOWER, mix, run_hashes, slices, utf8, word_bounds
 from clickflow.sources.tables import read_table
 
 WINDOW = 10
 
-#: Benchmark text that one pass over the documents searches for. A larger benchmark takes several passes.
-BLOCK_BYTES = 4 << 20
+#: Benchmark text that one pass over the documents searches for. The tables of the search take about ten times as much
+#: memory. A larger benchmark takes several passes.
+BLOCK_BYTES = 16 << 20
 
 #: Words that one search pointer walks through; many pointers move at once.
 STRIDE = 256
@@ -33,32 +34,35 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class Patterns:
     """Test strings of one length in words, with the tables of the search.
 
+    words: those of all items; at: where each test string starts in them. items: the item of each test string.
     shift: by the hash of a block of words, how far the search may move on; 0 where a test string can end.
-    first, order: the test strings by the hash of their last block. items: the item of each test string.
+    last: the hashes of the last blocks in order; order: the test strings in that order.
     """
 
     words: np.ndarray
+    at: np.ndarray
     items: np.ndarray
+    length: int
     block: int
     shift: np.ndarray
-    first: np.ndarray
+    last: np.ndarray
     order: np.ndarray
 
     @classmethod
-    def build(cls, words: np.ndarray, items: np.ndarray) -> Patterns:
-        n, length = words.shape
+    def build(cls, words: np.ndarray, at: np.ndarray, items: np.ndarray, length: int) -> Patterns:
         block = min(2, length)
-        bits = max(12, int(n * length).bit_length() + 2)
-        shift = np.full(1 << bits, length - block + 1, dtype=np.int64)
+        bits = max(12, len(at).bit_length() + 3)
+        shift = np.full(1 << bits, length - block + 1, dtype=np.uint8)
         for end in range(block, length + 1):
-            np.minimum.at(shift, _block_hash([words[:, end - 1 - k] for k in range(block)], bits), length - end)
-        last = _block_hash([words[:, length - 1 - k] for k in range(block)], bits)
+            last = _block_hash([words[at + end - 1 - k] for k in range(block)], bits)
+            # Blocks nearer to the end come later, so the least shift stays.
+            shift[last] = length - end
         order = np.argsort(last, kind="stable")
-        return cls(words, items, block, shift, np.searchsorted(last[order], np.arange((1 << bits) + 1)), order)
+        return cls(words, at.astype(np.int32), items.astype(np.int32), length, block, shift, last[order].astype(np.int32), order.astype(np.int32))
 
     def find(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First word of each occurrence in the rows of `words`, and the test string that occurs there."""
-        length, bits = self.words.shape[1], len(self.shift).bit_length() - 1
+        length, bits = self.length, len(self.shift).bit_length() - 1
         row_end = np.cumsum(counts)
         first_end, long = row_end - counts + length - 1, counts >= length
         pieces = np.where(long, -(-(counts - length + 1) // STRIDE), 0)
@@ -68,7 +72,7 @@ class Patterns:
         found = []
         while len(at):
             block = _block_hash([words[at - k] for k in range(self.block)], bits)
-            step = self.shift[block]
+            step = self.shift[block].astype(np.int64)
             if (hit := step == 0).any():
                 found.append((at[hit], block[hit]))
             at = at + np.maximum(step, 1)
@@ -77,11 +81,12 @@ class Patterns:
         if not found:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         ends, blocks = (np.concatenate(x) for x in zip(*found, strict=True))
-        n = self.first[blocks + 1] - self.first[blocks]
+        first, upto = (np.searchsorted(self.last, blocks.astype(np.int32), side=s) for s in ("left", "right"))
+        n = upto - first
         nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        starts, pattern = np.repeat(ends, n) - length + 1, self.order[np.repeat(self.first[blocks], n) + nth]
+        starts, pattern = np.repeat(ends, n) - length + 1, self.order[np.repeat(first, n) + nth]
         for k in range(length):
-            same = words[starts + k] == self.words[pattern, k]
+            same = words[starts + k] == self.words[self.at[pattern] + k]
             starts, pattern = starts[same], pattern[same]
         return starts, pattern
 
@@ -104,7 +109,7 @@ def item_patterns(texts: pa.Array) -> list[Patterns]:
         if len(own):
             nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             at = np.repeat(starts[own], n) + nth
-            groups.append(Patterns.build(words[at[:, None] + np.arange(length)], np.repeat(own, n)))
+            groups.append(Patterns.build(words, at, np.repeat(own, n), length))
     return groups
 
 
@@ -119,14 +124,16 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Adds n_words, n_hit (words in any passage), hit_runs (first and last + 1 of each marked run, counted in
     words) and item_ids (distinct, as strings) to the documents' columns; columns with these names are
     replaced. Null and empty texts have no words. Items without words are never found; an item without an id
-    marks words but is not listed. Each pass broadcasts at most BLOCK_BYTES of item text, or one item.
+    marks words but is not listed. Repeated documents are marked alike; of repeated items each id is listed once.
+    Each pass broadcasts at most BLOCK_BYTES of item text, or one item, and its marks are stored before the next,
+    so no stage holds the tables of two passes.
     """
     spark = documents.sparkSession
     found = documents.withColumns(
         {"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"), "hit_runs": F.lit(None).cast("array<int>"), "item_ids": F.lit(None).cast("array<string>")}
     )
-    for ids, texts in _blocks(benchmark):
-        found = _marked(found, spark.sparkContext.broadcast((ids, texts)))
+    for k, block in enumerate(_blocks(benchmark)):
+        found = _marked(durable(found) if k else found, spark.sparkContext.broadcast(block))
     return found.withColumns({c: F.coalesce(c, F.array().cast(kind)) for c, kind in (("hit_runs", "array<int>"), ("item_ids", "array<string>"))})
 
 
@@ -162,7 +169,7 @@ def _marked(documents: DataFrame, block) -> DataFrame:
             for group in built:
                 starts, pattern = group.find(words, counts)
                 np.add.at(change, starts, 1)
-                np.add.at(change, starts + group.words.shape[1], -1)
+                np.add.at(change, starts + group.length, -1)
                 rows = np.searchsorted(ends, starts, side="right")
                 for row, item in np.unique(np.stack([rows, group.items[pattern]]), axis=1).T:
                     if ids[item] is not None:

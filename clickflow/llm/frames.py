@@ -35,10 +35,17 @@ def with_arrow_columns(
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The session's folder for checkpoints: below the one that the cluster names, or a new one where none is named."""
+    """The session's folder for checkpoints, below the one that spark.checkpoint.dir names.
+
+    Where none is named, a session on one machine gets a new temporary folder; on a cluster this is an error, since
+    other machines could not read such a folder.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoint-"))
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoint-"))
     return context.getCheckpointDir()
 
 

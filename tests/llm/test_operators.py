@@ -5,14 +5,16 @@ from __future__ import annotations
 import random
 import re
 import time
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from clickflow.llm import near_copies
+from clickflow.llm import decontamination, near_copies
 from clickflow.llm.decontamination import benchmark_hits
+from clickflow.llm.frames import checkpoint_folder
 from clickflow.llm.language import identify_languages
 from clickflow.llm.line_frequency import line_rules
 from clickflow.llm.main_text import main_text, minimum_cut
@@ -127,6 +129,41 @@ def test_benchmark_words_are_marked(spark, documents):
     assert got[8]["n_words"] == got[9]["n_words"] == got[0]["n_hit"] == 0
 
 
+def benchmark_by_brute_force(text: str | None, items: list[tuple[str, str | None]]) -> tuple[int, int, list[str]]:
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    own, hit, found = split(text), set(), set()
+    for name, item in items:
+        of_item = split(item)
+        size = min(10, len(of_item))
+        windows = {tuple(of_item[k : k + size]) for k in range(len(of_item) - size + 1)} if size else set()
+        for k in range(len(own) - size + 1):
+            if tuple(own[k : k + size]) in windows:
+                hit.update(range(k, k + size))
+                found.add(name)
+    return len(own), len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("block", [1 << 20, 60])
+def test_benchmark_passages_are_found_as_by_brute_force(spark, documents, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)  # the smaller one takes a pass for about every item
+    draw, items = random.Random(11), []
+    for k in range(12):
+        source = draw.choice([t for t in texts() if t and len(t.split()) > 20]).split()
+        at = draw.randrange(len(source) - 15)
+        items.append((f"i{k}", " ".join(source[at : at + draw.choice([1, 2, 5, 9, 10, 15])])))
+    items += [("none", None), ("blank", " .,"), ("twice", items[0][1]), ("tail", "no such words " + items[1][1])]
+    found = benchmark_hits(documents, spark.createDataFrame(items, "item_id string, text string"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"], sorted(r["item_ids"])) for r in found.collect()}
+    assert got == {k: benchmark_by_brute_force(t, items) for k, t in enumerate(texts())}
+
+
+def test_clusters_need_a_shared_checkpoint_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_lines_that_a_host_repeats_are_removed(spark):
     own = lambda k: f"w{k}a w{k}b w{k}c w{k}d w{k}e w{k}f"
     spread = "all about our shop number 5 and its many offers today here now"
