@@ -17,7 +17,7 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 NORMAL = LOWER.copy()
 NORMAL[48:58] = 48
 
-FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content long, lines array<struct<line:long,words:int>>"
+FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, __content long, __lines array<struct<line:long,words:int>>"
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,14 +84,15 @@ def text_measures(batch: pa.RecordBatch) -> list[pa.Array]:
 
 
 def line_rules(
-    documents: DataFrame, host: str = "source", min_documents: int = 10, max_share: float = 0.01, min_left: float = 0.5
+    documents: DataFrame, host: str = "source", min_documents: int = 10, max_share: float = 0.01, min_left: float = 0.5, max_documents: int = 1000
 ) -> DataFrame:
     """Reject documents that repeat themselves or consist mostly of lines that their host repeats.
 
     A line is compared by its words, with case and digits levelled. It is removed where more than
-    `min_documents` different texts of its host hold it, and more than the share `max_share` of them. Copies of
-    a text count once, so a clean text does not fail because it was crawled often. A document is rejected when
-    the lines left hold less than `min_left` of its words.
+    `min_documents` different texts of its host hold it, and more than the share `max_share` of them; a line of
+    four words or more also where more than `max_documents` texts do, however large the host. Copies of a text
+    count once, so a clean text does not fail because it was crawled often. A document is rejected when the lines
+    left hold less than `min_left` of its words.
 
     Returns all columns but the text, and: n_words, word_chars (characters in words), n_symbols, n_dup_lines
     (lines equal to an earlier one), n_repeat_words (words in five-word windows that occur twice), base_failed
@@ -99,15 +100,15 @@ def line_rules(
     and empty texts have no words and fail. Documents without a host form one host.
     """
     measured = durable(with_arrow_columns(documents, text_measures, FIELDS, drop=("text",)).withColumn("__row", F.monotonically_increasing_id()))
-    lines = measured.select("__row", F.col(host).alias("__host"), "content", F.explode("lines").alias("__line"))
-    lines = lines.select("__row", "__host", "content", "__line.*")
-    texts = measured.groupBy(F.col(host).alias("__of_host")).agg(F.count_distinct("content").alias("__texts"))
+    lines = measured.select("__row", F.col(host).alias("__host"), "__content", F.explode("__lines").alias("__line"))
+    lines = lines.select("__row", "__host", "__content", "__line.*")
+    texts = measured.groupBy(F.col(host).alias("__of_host")).agg(F.count_distinct("__content").alias("__texts"))
     shared = (
         lines.groupBy("__host", "line")
-        .agg(F.count_distinct("content").alias("__documents"))
+        .agg(F.count_distinct("__content").alias("__documents"), F.max("words").alias("__words"))
         .where(F.col("__documents") > min_documents)
         .join(texts, F.col("__host").eqNullSafe(F.col("__of_host")))
-        .where(F.col("__documents") > max_share * F.col("__texts"))
+        .where((F.col("__documents") > max_share * F.col("__texts")) | ((F.col("__documents") > max_documents) & (F.col("__words") >= 4)))
         .select(F.col("__host").alias("__of_host"), F.col("line").alias("__shared"))
     )
     shared = durable(shared)
@@ -119,7 +120,7 @@ def line_rules(
         .withColumn("base_failed", failed)
         .withColumn("n_line_words", F.coalesce("__removed", F.lit(0)).cast("long"))
         .withColumn("kept", ~failed & (F.col("n_words") - F.col("n_line_words") >= min_left * F.col("n_words")))
-        .drop("__row", "__of_row", "__removed", "content", "lines")
+        .drop("__row", "__of_row", "__removed", "__content", "__lines")
     )
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.frames import durable, with_arrow_columns
@@ -17,6 +18,14 @@ ATTRIBUTION = re.compile(r"^.{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió
 SENTENCE = re.compile(r"(?<=[.!?…])\s+")
 NOT_WORD = re.compile(r"[\W_]+")
 
+#: Kinds of keys: one sentence, two adjacent ones, all of a message.
+SENTENCE_KEY, PAIR_KEY, MESSAGE_KEY = 1, 2, 3
+
+#: Places of a conversation that are searched together for the origin of a sentence.
+PLACES = 4096
+
+KEYS = "array<struct<level:int,kind:int,hash:long,chars:long>>"
+
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
     """Runs of lines of one quote level, from the first to the last, without their marks. Level 0 is the author's own."""
@@ -40,23 +49,59 @@ def passages(text: str) -> list[str]:
     return [s for s in found if s]
 
 
+def quote_keys(runs: list[tuple[int, str]], level: int) -> list[dict[str, int]]:
+    """Hashes of the sentences of one quote level, of adjacent pairs of them, and of all of them together."""
+    found, whole = [], []
+
+    def add(kind: int, *sentences: str) -> None:
+        digest = blake2b("\n".join([str(kind), *sentences]).encode(errors="replace"), digest_size=8).digest()
+        found.append({"level": level, "kind": kind, "hash": int.from_bytes(digest, "little", signed=True), "chars": sum(map(len, sentences))})
+
+    for text in (t for at, t in runs if at == level):
+        own = passages(text)
+        whole += own
+        for sentence in own:
+            add(SENTENCE_KEY, sentence)
+        for pair in zip(own, own[1:], strict=False):
+            add(PAIR_KEY, *pair)
+    if whole:
+        add(MESSAGE_KEY, *whole)
+    return found
+
+
 def _parsed(batch: pa.RecordBatch) -> list[pa.Array]:
-    own, mine, quoted = [], [], []
+    own, keys = [], []
     for value in batch["text"]:
         runs = quote_levels(value.as_py() or "")
         own.append("\n".join(t for level, t in runs if not level and t.strip()).strip())
-        mine.append([p for level, t in runs if not level for p in passages(t)])
-        quoted.append([{"level": level, "passage": p} for level, t in runs if level for p in passages(t)])
-    kind = pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.string())]))
-    return [pa.array(own, pa.string()), pa.array(mine, pa.list_(pa.string())), pa.array(quoted, kind)]
+        keys.append([k for level in sorted({at for at, _ in runs}) for k in quote_keys(runs, level)])
+    kind = pa.struct([("level", pa.int32()), ("kind", pa.int32()), ("hash", pa.int64()), ("chars", pa.int64())])
+    return [pa.array(own, pa.string()), pa.array(keys, pa.list_(kind))]
+
+
+def latest_origins(keys: DataFrame) -> DataFrame:
+    """The keys of quotes with __origin, the latest earlier place of the conversation that has the key in its own words.
+
+    Places are searched in ranges, and what a range hands on to later ones is one row, so a sentence that a long
+    conversation repeats doesn't meet in one task.
+    """
+    place = F.when(F.col("level") == 0, F.col("__at"))
+    ranged = keys.withColumns({"__own": place, "__range": F.floor(F.col("__at").cast("double") / PLACES)})
+    group = ["__conv", "hash", "__range"]
+    earlier = Window.partitionBy(*group).orderBy("__at", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = Window.partitionBy("__conv", "hash").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy(*group).agg(F.max("__own").alias("__last")).select(*group, F.max("__last").over(ranges).alias("__before"))
+    found = ranged.withColumn("__here", F.max("__own").over(earlier)).where("level > 0").join(before, group)
+    return found.withColumn("__origin", F.coalesce("__here", "__before")).drop("__own", "__range", "__here", "__before")
 
 
 def link_quotations(messages: DataFrame, conversation: str = "conv_id", place: str = "turn") -> DataFrame:
     """Replace quotes in messages by links to the messages they quote.
 
     Lines that begin with > are quotes, nested as deep as they have marks. Each quoted sentence is hashed without
-    case, punctuation and line breaks, and belongs to the first message of the conversation that has it in its own
-    words. A message replies to the one from which most of its outermost quote comes (the later one if equal).
+    case, punctuation and line breaks, and belongs to the latest earlier message of the conversation that has it in
+    its own words; so do pairs of adjacent sentences. A message replies to the one whose own words are its whole
+    outermost quote, or else to the one from which most of that quote comes (the later one if equal).
     thread is the place of the message at which its chain of replies begins; a conversation sorted by thread and
     place has each reply after what it answers.
 
@@ -64,16 +109,14 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", place: s
     (those whose origin is known); columns with these names are replaced. Messages at the same place share
     their links. A message without a place is never linked, and is a thread without a number.
     """
-    parsed = durable(with_arrow_columns(messages, _parsed, "__own string, __passages array<string>, __quotes array<struct<level:int,passage:string>>"))
+    parsed = durable(with_arrow_columns(messages, _parsed, f"__own string, __keys {KEYS}"))
     key = [F.col(conversation).alias("__conv"), F.col(place).alias("__at")]
     placed = parsed.where(F.col(place).isNotNull() & F.col(conversation).isNotNull())
-    own = placed.select(*key, F.explode("__passages").alias("__passage")).select("__conv", "__at", F.xxhash64("__passage").alias("__hash"))
-    origins = own.groupBy("__conv", "__hash").agg(F.min("__at").alias("__origin"))
-    quoted = placed.select(*key, F.explode("__quotes").alias("__quote"))
-    quoted = quoted.select("__conv", "__at", "__quote.level", F.xxhash64("__quote.passage").alias("__hash"), F.length("__quote.passage").alias("__chars"))
-    linked = durable(quoted.join(origins, ["__conv", "__hash"]).where("__origin < __at"))
-    shares = linked.where("level = 1").groupBy("__conv", "__at", "__origin").agg(F.sum("__chars").alias("__chars"))
-    replies = shares.groupBy("__conv", "__at").agg(F.max_by("__origin", F.struct("__chars", "__origin")).alias("reply_to"))
+    keys = placed.select(*key, F.explode("__keys").alias("__key")).groupBy("__conv", "__at", "__key").agg(F.count("*").alias("__times"))
+    linked = durable(latest_origins(keys.select("__conv", "__at", "__key.*", "__times")).where("__origin IS NOT NULL"))
+    fits = F.struct(F.max(F.col("kind") == MESSAGE_KEY).alias("whole"), F.sum(F.col("chars") * F.col("__times")).alias("chars"))
+    shares = linked.where("level = 1").groupBy("__conv", "__at", "__origin").agg(fits.alias("__fits"))
+    replies = shares.groupBy("__conv", "__at").agg(F.max_by("__origin", F.struct("__fits", "__origin")).alias("reply_to"))
 
     # Each round doubles the number of replies that a link skips, until all links end at the start of a thread.
     jumps = durable(replies.withColumn("thread", F.col("reply_to")))
@@ -83,7 +126,7 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", place: s
         jumps = further.select("__conv", "__at", "reply_to", F.coalesce("__further", "thread").alias("thread"))
         if further.where("__further is not null").isEmpty():
             break
-    counts = linked.groupBy("__conv", "__at").agg(F.count("*").alias("n_linked"))
+    counts = linked.where(F.col("kind") == SENTENCE_KEY).groupBy("__conv", "__at").agg(F.sum("__times").alias("n_linked"))
     copies = placed.groupBy(*key).agg(F.count("*").alias("__copies"))
     found = jumps.join(counts, ["__conv", "__at"], "full").join(copies, ["__conv", "__at"])
     added = ["reply_to", "thread", "n_quoted", "n_linked"]
@@ -93,6 +136,6 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", place: s
         *rest,
         "reply_to",
         F.coalesce("thread", F.col(place)).alias("thread"),
-        F.size("__quotes").cast("long").alias("n_quoted"),
+        F.size(F.filter("__keys", lambda k: (k["level"] > 0) & (k["kind"] == SENTENCE_KEY))).cast("long").alias("n_quoted"),
         F.coalesce((F.col("n_linked") / F.col("__copies")).cast("long"), F.lit(0)).alias("n_linked"),
     )

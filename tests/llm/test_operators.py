@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from clickflow.llm import decontamination, near_copies
+from clickflow.llm import decontamination, near_copies, quotations
 from clickflow.llm.decontamination import benchmark_hits
 from clickflow.llm.frames import checkpoint_folder
 from clickflow.llm.language import identify_languages
@@ -173,6 +173,16 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert got[20]["kept"] and got[21]["base_failed"] and not got[21]["kept"]
 
 
+def test_common_lines_of_large_hosts_are_removed_and_other_columns_stay(spark):
+    own = lambda k: " ".join(f"{chr(97 + k // 20)}{chr(97 + k % 20)}{c}" for c in "abcdefghijkl")  # digits don't tell lines apart
+    notice = "please read the notes on our new site before you write to us today thanks"
+    rows = [(k, f"{own(k)}\n{notice}" if k < 30 else f"{own(k)}\nthanks all", "h", "mine", k) for k in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, content string, lines long")
+    got = {r["doc_id"]: r for r in line_rules(frame, max_share=0.9, max_documents=20).collect()}
+    assert [(got[k]["n_line_words"], got[k]["kept"]) for k in (0, 30)] == [(15, False), (0, True)]
+    assert (got[7]["content"], got[7]["lines"]) == ("mine", 7)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, "w " * (1 + k % 7), "abc"[k % 3]) for k in range(3000)] + [(3000, None, None), (3001, "x y", None)]
     got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
@@ -184,8 +194,11 @@ def test_mix_meets_its_targets(spark):
 
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
-    for operator in (mix_sources, near_copy_components, remove_repeated_passages, line_rules, identify_languages):
+    for operator in (mix_sources, near_copy_components, remove_repeated_passages, line_rules, identify_languages, one_of_each_group):
         assert operator(empty).count() == 0
+    assert site_quality(empty, None).count() == score_toxicity(empty, None).count() == 0
+    assert benchmark_hits(empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
+    assert link_quotations(spark.createDataFrame([], "conv_id long, turn long, text string")).count() == 0
 
 
 def test_declared_language_and_text_agree(spark):
@@ -314,3 +327,23 @@ def test_quotes_become_links(spark):
     got = {r["turn"]: r for r in link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()}
     assert [(got[k]["text"], got[k]["reply_to"], got[k]["thread"]) for k in (1, 2, 3)] == [("Yes.", 0, 0), ("Good.", 1, 0), ("A new subject.", None, 3)]
     assert got[2]["n_linked"] == 2 and got[None]["text"] == ""
+
+
+def test_quotes_belong_to_the_message_that_they_fit_best(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "PLACES", 2)
+    rows = [
+        (1, 0, "The hall is free. We start at nine. Bring a chair."),
+        (1, 1, "The hall is free. We start at nine."),
+        (1, 2, "> The hall is free. We start at nine.\nGood."),
+        (1, 3, "> The hall is free. We start at nine. Bring a chair.\nTwo chairs?"),
+        (1, 4, "> We start at nine. Bring a chair.\nI have none."),
+        (1, 5, "Good."),
+        (1, 9, "> Good.\nFine."),
+        (2, 1, "> Good.\nAnother talk."),
+        (1, 9, "> Good.\nFine."),
+    ]  # invented messages
+    got = link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    replies = {(r["conv_id"], r["turn"]): (r["reply_to"], r["n_quoted"], r["n_linked"]) for r in got}
+    assert len(got) == len(rows)
+    assert [replies[1, k] for k in (2, 3, 4, 9)] == [(1, 2, 2), (0, 3, 3), (0, 2, 2), (5, 1, 1)]
+    assert replies[2, 1] == (None, 1, 0)
