@@ -26,16 +26,3 @@ def utc_day(ts: Column | str) -> Column:
 def bound_text(ts: Column | str) -> Column:
     """Render a window bound as ``YYYY-MM-DD HH:MM:SS.0`` (needs a UTC session)."""
     return F.date_format(col_of(ts), "yyyy-MM-dd HH:mm:ss.S")
-
-
-def clock_text(ts: Column | str) -> Column:
-    """Render a time as ``YYYY-MM-DD HH:MM:SS`` (needs a UTC session)."""
-    return F.date_format(col_of(ts), "yyyy-MM-dd HH:mm:ss")
-
-
-def epoch_seconds(ts: Column | str) -> Column:
-    return F.unix_seconds(col_of(ts))
-
-
-def epoch_millis(ts: Column | str) -> Column:
-    return F.unix_millis(col_of(ts))

@@ -75,10 +75,8 @@ def hot_items_bought(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_hot_items_bought(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
-    """Compute the purchase leaderboard and save it keyed by window end."""
-    ranked = hot_items_bought(spark, data_dir)
-    save_purchase_counts(ranked, table_path)
-    return ranked
+    """Compute the purchase leaderboard, save it in place of the earlier one and return it as saved."""
+    return save_purchase_counts(hot_items_bought(spark, data_dir), table_path)
 
 
 # DuckDB statements computing the same results; the tests compare with them.

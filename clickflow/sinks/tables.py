@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.sinks.versions import publish
+
 
 def write_table(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     writer = df.write.mode(mode)
@@ -51,6 +53,9 @@ def purchase_count_rows(ranked: DataFrame) -> DataFrame:
     return ranked.select("item_id", "buy_count", F.col("window_end").alias("create_date"))
 
 
-def save_purchase_counts(ranked: DataFrame, path: str) -> None:
-    """Write purchase leaderboards keyed by window end; a rerun replaces a window's rows."""
-    replace_partitions(purchase_count_rows(ranked), path, ["create_date"])
+def save_purchase_counts(ranked: DataFrame, path: str) -> DataFrame:
+    """Replace the saved purchase leaderboards in one step; windows that a rerun no longer has vanish.
+
+    Read them with ``read_published``.
+    """
+    return publish(purchase_count_rows(ranked), path)

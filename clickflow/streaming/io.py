@@ -92,14 +92,6 @@ def jdbc_batches(url: str, table: str, properties: dict[str, str], transform: Ca
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Everything a batch writer wrote below ``path``, with its ``batch`` column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema.add(BATCH, "long"))
-    return reader.parquet(path)
-
-
 def read_latest(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
     """A keyed table kept as per-batch updates: the newest row of every key."""
     updates = spark.read.parquet(path)
