@@ -23,6 +23,7 @@ from clickflow.operators.arrival import drop_late, with_min_window_end
 from clickflow.operators.orders import first_pay_after_create, payment_status
 from clickflow.operators.ranking import top_n_per_window
 from clickflow.operators.reconcile import interval_match, pays_of, reconcile
+from clickflow.operators.totals import item_totals
 from clickflow.operators.visitors import arrival_running_bitmap_visitors, window_distinct, with_bitmap_offset
 from clickflow.operators.windows import sliding_counts, with_tumbling_window
 from clickflow.plans import ads as ad_jobs
@@ -84,6 +85,12 @@ def hot_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked(counts, "url", "view_count", URL_TOP_N)
 
 
+def item_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time views, purchases and latest action per item; every message counts once and none is too late."""
+    use_utc(spark)
+    return item_totals(good_actions(decode_actions(read_table(spark, data_dir, "action_messages"))))
+
+
 def _text_bounds(counts: DataFrame, *cols) -> DataFrame:
     return counts.select(bound_text("window_start").alias("window_start"), bound_text("window_end").alias("window_end"), *cols)
 

@@ -92,6 +92,18 @@ def jdbc_batches(url: str, table: str, properties: dict[str, str], transform: Ca
     return write
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What the batch with this id has written to ``path``; no rows before the first batch."""
+    return spark.read.schema(schema).parquet(batch_folder(path, batch_id)) if batch_id >= 0 else spark.createDataFrame([], schema)
+
+
+def read_newest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that every batch writes anew as a whole: the rows of the last batch that wrote any."""
+    saved = spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
+    newest = saved.agg(F.max(BATCH)).first()[0]
+    return saved.where(F.col(BATCH) == F.lit(newest)).drop(BATCH)
+
+
 def read_latest(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
     """A keyed table kept as per-batch updates: the newest row of every key."""
     updates = spark.read.parquet(path)

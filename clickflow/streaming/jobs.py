@@ -21,7 +21,7 @@ and a retry-safe sink from ``clickflow.streaming.io``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +32,15 @@ from clickflow.functions.events import event_is, is_login_fail, is_not_uninstall
 from clickflow.functions.hashing import bitmap_offset
 from clickflow.functions.timefmt import MICROS_PER_SECOND, bound_text, utc_day
 from clickflow.operators.ranking import top_n_per_window
+from clickflow.operators.positions import RANGES, merged_ranges, ranges_of, unread
 from clickflow.operators.reconcile import pays_of
 from clickflow.operators.arrival import CHUNK_ROWS
 from clickflow.operators.running import running_total
+from clickflow.operators.totals import ITEM_TOTALS, added_totals, item_totals
 from clickflow.operators.visits import VISIT_PAUSE_S, merged_spans, request_spans, visits
 from clickflow.operators.windows import with_tumbling_window
 from clickflow.session import in_utc
-from clickflow.sources.messages import POSITION, decode_values
+from clickflow.sources.messages import POSITION, decode_values, good_actions, quarantined
 from clickflow.sources.tables import ARRIVAL
 from clickflow.sources.text import bad_rows, good_rows, parse_access_lines
 from clickflow.streaming import io
@@ -102,13 +104,29 @@ def start_hot_items_viewed(behavior: DataFrame, out: str, checkpoint: str, *, n:
     return io.start(counts, io.append_batches(out, _ranked("item_id", "view_count", n)), checkpoint, **trigger)
 
 
-def decoded_actions_stream(messages: DataFrame) -> DataFrame:
-    """Messages once per (partition, offset), decoded; ``bad`` flags undecodable ones.
+def _decoded_once(checkpoint: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that hands ``write`` each message decoded, at its first delivery only.
 
-    The state keeps every position, so neither a copy that comes days later nor a partition that lags behind the
-    others is mistaken. Long-running jobs should keep it in the RocksDB state store.
+    The positions read so far are ranges in the ``positions`` folder of the checkpoint, so what a batch reads and
+    writes of them doesn't grow with the number of messages.  Neither a copy that comes days later nor a partition
+    that lags behind the others is mistaken.  A retried batch starts from the ranges of the batch before it.
     """
-    return decode_values(messages.dropDuplicates(POSITION), keep=["kafka_ts"])
+    folder = f"{checkpoint}/positions"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        read = io.read_batch(batch.sparkSession, folder, batch_id - 1, RANGES)
+        decoded = decode_values(unread(batch.dropDuplicates(POSITION), read), keep=["kafka_ts"]).persist()
+        try:
+            write(decoded, batch_id)
+            merged_ranges(read.unionByName(ranges_of(decoded))).write.mode("overwrite").parquet(io.batch_folder(folder, batch_id))
+        finally:
+            decoded.unpersist()
+
+    return run
+
+
+def _write_quarantine(decoded: DataFrame, path: str, batch_id: int) -> None:
+    quarantined(decoded).write.mode("overwrite").parquet(io.batch_folder(path, batch_id))
 
 
 #: Columns of the decoded user-action table written by ``start_decode_actions``.
@@ -132,19 +150,35 @@ def start_decode_actions(messages: DataFrame, actions: str, quarantine: str, che
 
     Decoding is its own query, so that several jobs can read ``actions``.
     """
-    decoded = decoded_actions_stream(messages)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            good = batch.where(~F.col("bad")).select(*[f.name for f in ACTION_SCHEMA.fields])
-            good.write.mode("overwrite").parquet(io.batch_folder(actions, batch_id))
-            bad = batch.where(F.col("bad")).select(*POSITION, "value")
-            bad.write.mode("overwrite").parquet(io.batch_folder(quarantine, batch_id))
-        finally:
-            batch.unpersist()
+    def write(decoded: DataFrame, batch_id: int) -> None:
+        good = decoded.where(~F.col("bad")).select(*[f.name for f in ACTION_SCHEMA.fields])
+        good.write.mode("overwrite").parquet(io.batch_folder(actions, batch_id))
+        _write_quarantine(decoded, quarantine, batch_id)
+
+    return io.start(messages, _decoded_once(checkpoint, write), checkpoint, **trigger)
+
+
+@in_utc
+def start_item_totals(messages: DataFrame, totals: str, quarantine: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep all-time views and purchases per item from topic messages; undecodable ones go to ``quarantine``.
+
+    Each batch adds its new messages to the totals of the batch before and writes the whole table, one row per item.
+    Read it with ``read_item_totals``.  Only the last two batches are needed; expire older ones by the storage's rules.
+    """
+
+    def write(decoded: DataFrame, batch_id: int) -> None:
+        before = io.read_batch(decoded.sparkSession, totals, batch_id - 1, ITEM_TOTALS)
+        now = added_totals(before.unionByName(item_totals(good_actions(decoded))))
+        now.write.mode("overwrite").parquet(io.batch_folder(totals, batch_id))
+        _write_quarantine(decoded, quarantine, batch_id)
+
+    return io.start(messages, _decoded_once(checkpoint, write), checkpoint, **trigger)
+
 
-    return io.start(decoded, write, checkpoint, **trigger)
+def read_item_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """The totals of all messages that ``start_item_totals`` has read."""
+    return io.read_newest(spark, totals, ITEM_TOTALS)
 
 
 @in_utc
