@@ -21,9 +21,10 @@ DIRECT = 100
 def also_bought_items(purchases: DataFrame, n: int, direct: int = DIRECT) -> DataFrame:
     """(item_id, also_item_id, shared_buyers, rank): the ``n`` items that most buyers of an item also bought.
 
-    ``purchases`` has user_id and item_id; repeated rows change nothing.  Equal numbers go to the smaller item id.
+    ``purchases`` has user_id and item_id; repeated rows and nulls change nothing.  Equal numbers go to the smaller item id.
     """
-    bought = purchases.select("user_id", "item_id").distinct()
+    # With its null tests stated, all branches below read the purchases alike, so Spark shuffles them once.
+    bought = purchases.select("user_id", "item_id").where("user_id IS NOT NULL AND item_id IS NOT NULL").distinct()
     large = bought.groupBy("user_id").count().where(F.col("count") > direct).select("user_id")
     baskets = bought.join(large, "user_id", "left_anti").groupBy("user_id").agg(F.collect_list("item_id").alias("items"))
     pairs = baskets.select(F.explode("items").alias("item_id"), "items").select("item_id", F.explode("items").alias("also_item_id"))
