@@ -27,9 +27,6 @@ MARK_BITS = 1024
 #: Sets of a group that one comparison takes on either side; larger groups are split into blocks, each pair of which is a task of its own.
 BLOCK = 2048
 
-#: Frequent shingles are those of one in this many documents; a shingle is frequent if it is in more than RARE for each of all.
-SAMPLED = 8
-
 #: Text that one packed exchange row draws on, and text whose sets are in memory together.
 BATCH_BYTES, SET_BYTES = 8 << 20, 4 << 20
 
@@ -128,7 +125,7 @@ def _signatures(tokens: np.ndarray, frequent: np.ndarray, share: int) -> np.ndar
 
 
 def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
-    """The most frequent shingles, at most MAX_FREQUENT, counted over one in SAMPLED documents.
+    """The shingles in more than RARE documents, the MAX_FREQUENT most frequent ones where there are more.
 
     They only decide by which keys sets meet; any list gives the same links.
     """
@@ -141,12 +138,11 @@ def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
 
     def count(bucket: int, table: pa.Table) -> pa.Table:
         tokens, n = np.unique(unpacked(table, "tokens", np.uint32), return_counts=True)
-        own = n * SAMPLED > RARE
+        own = n > RARE
         whole = (np.uint64(bucket) << np.uint64(32)) + tokens[own].astype(np.uint64)
         return pa.table({"token": whole.view(np.int64), "n": n[own].astype(np.int64)})
 
-    sample = documents.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0).select("text")
-    sent = sample.mapInArrow(send, "bucket long, tokens binary")
+    sent = documents.select("text").mapInArrow(send, "bucket long, tokens binary")
     counted = by_bucket(sent, count, "token long, n long")
     most = counted.orderBy(F.desc("n"), "token").limit(MAX_FREQUENT).select("token").toPandas()["token"]
     return np.sort(most.to_numpy(dtype=np.int64).view(np.uint64))

@@ -100,6 +100,15 @@ def test_repeated_and_missing_ids_lose_no_other_text(spark):
     assert sorted(map(str, ((r["doc_id"], r["text"]) for r in left))) == sorted(map(str, expected))
 
 
+def test_frequent_shingles_are_counted_over_all_documents(spark):
+    # Made-up texts: each phrase opens either 30 or 31 of them, and no other shingle comes twice.
+    phrases = {f"a{k} b{k} c{k} d{k}": 30 + k % 2 for k in range(12)}
+    rows = [(f"{phrase} {n}of{k}",) for k, (phrase, times) in enumerate(phrases.items()) for n in range(times)]
+    got = near_copies.frequent_shingles(spark.createDataFrame(rows, "text string"), 4)
+    often = np.concatenate(list(near_copies.shingle_sets(pa.array([p for p, times in phrases.items() if times > 30]), 4)))
+    assert got.tolist() == sorted((often >> np.uint64(32 - near_copies.bucket_bits(spark))).tolist())
+
+
 def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 4)
     draw = random.Random(8)
