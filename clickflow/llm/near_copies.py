@@ -27,6 +27,9 @@ MARK_BITS = 1024
 #: Sets of a group that one comparison takes on either side; larger groups are split into blocks, each pair of which is a task of its own.
 BLOCK = 2048
 
+#: Pairs of a group whose marks are compared at once; each takes about 400 bytes.
+PAIRS = 1 << 16
+
 #: Text that one packed exchange row draws on, and text whose sets are in memory together.
 BATCH_BYTES, SET_BYTES = 8 << 20, 4 << 20
 
@@ -193,7 +196,7 @@ def _likely(marks: np.ndarray, n: np.ndarray, labels: np.ndarray, blocks: np.nda
     """
     later, earlier, more = [], [], False
     across = blocks[0] != blocks[-1] or (blocks != blocks[0]).any()
-    for begin in range(0, len(n), step := max(1, (1 << 18) // len(n))):
+    for begin in range(0, len(n), step := max(1, PAIRS // len(n))):
         own = slice(begin, begin + step)
         possible = (labels[own, None] != labels) & (100 * n[own, None] >= share * n) & (100 * n >= share * n[own, None])
         possible &= np.arange(len(n))[own, None] > np.arange(len(n))
