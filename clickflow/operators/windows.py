@@ -6,11 +6,12 @@ no rows produce no output row.
 A sliding window of ``size`` and ``slide`` puts every row into
 ``size / slide`` windows.  Spark's ``window()`` expands each row that many
 times before aggregating, which costs 720 copies of every ad click for a
-1-hour window sliding by 5 seconds.  For large fan-outs the counts are built
+1-hour window sliding by 5 seconds.  The counts are therefore built
 from *panes* (Li et al., "No Pane, No Gain", SIGMOD Record 2005): rows are
 first counted per slide-sized pane and key with map-side partial aggregation.
 The pane counts are then turned into window counts with a difference array
-over window starts (see ``_windows_from_spans``), so no pane is copied into
+over window starts (see ``_windows_from_spans``, and ``_windows_in_order`` for small
+fan-outs, where keys are many and each has few panes), so no pane is copied into
 each of its windows; the work after the pane counts is proportional to the
 number of output rows.
 """
@@ -26,10 +27,12 @@ from clickflow.functions.timefmt import MICROS_PER_SECOND, col_of, micros
 from clickflow.operators.joins import join_on
 from clickflow.operators.running import running_total
 
-#: Fan-out above which sliding counts are built from panes.
+#: Fan-out above which the running sums of a key are carried from day to day.
 PANE_FANOUT_THRESHOLD = 16
 #: Time bucket of the running scans over window starts.
 SCAN_BUCKET_S = 86400
+#: Parts for each shuffle partition in which counts are spread over their windows.
+PARTS_PER_PARTITION = 2
 
 
 def _floor_to(us: Column, step_us: int) -> Column:
@@ -96,8 +99,8 @@ def sliding_counts(
 ) -> DataFrame:
     """Rows per sliding window and key: ``window_start, window_end, *keys, count``.
 
-    ``panes=None`` picks pane pre-aggregation when a row falls into more than
-    ``PANE_FANOUT_THRESHOLD`` windows.  ``min_end`` names a column of epoch
+    ``panes=None`` carries running sums from day to day when a row falls into more
+    than ``PANE_FANOUT_THRESHOLD`` windows; otherwise each day is summed by itself.  ``min_end`` names a column of epoch
     microseconds: a row then counts only in the windows that end after it
     (the windows still open when the row arrives in a stream); null admits
     every window.
@@ -110,10 +113,8 @@ def sliding_counts(
     base = df.select(col_of(ts).alias("_ts"), *keys, *extra)
     pane = _floor_to(micros("_ts"), slide_us)
     if not use_panes and not min_end:
-        # counted first, so that the few counts are copied into their windows and not the rows
-        counted = base.withColumn("_ts", F.timestamp_micros(pane)).groupBy("_ts", *keys).agg(F.count(F.lit(1)).alias("_n"))
-        spread = expand_sliding(counted, "_ts", size_s, slide_s)
-        return spread.groupBy("window_start", "window_end", *keys).agg(F.sum("_n").alias(count_name))
+        counted = base.groupBy(pane.alias("_pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+        return _windows_in_order(counted, keys, slide_us, size_us, count_name)
     first_start = pane - F.lit(size_us - slide_us)
     if min_end:
         # earliest aligned start whose window ends after _min_end
@@ -129,6 +130,44 @@ def sliding_counts(
     return _windows_from_spans(grouped, keys, slide_us, size_us, count_name)
 
 
+def _windows_in_order(counted: DataFrame, keys: Sequence[str], slide_us: int, size_us: int, count_name: str) -> DataFrame:
+    """Window counts from the counts ``_n`` of each pane and key, read in time order.
+
+    A pane's count is added at the first window start that it reaches and
+    taken away one slide after its last.  Spans are cut where a day ends, so
+    every key and day is summed by itself.  Windows come out one after the
+    other: no task holds all windows of its keys, which are up to
+    ``size / slide`` times as many as the pane counts.
+    """
+    day = slide_us * -(-SCAN_BUCKET_S * MICROS_PER_SECOND // slide_us)
+    first = F.col("_pane") - F.lit(size_us - slide_us)
+    days = F.sequence(F.floor(first / F.lit(day)), F.floor(F.col("_pane") / F.lit(day)))
+    begin = F.col("_day") * F.lit(day)
+    added = F.struct(F.greatest(first, begin).alias("t"), F.col("_n").alias("d"))
+    taken = F.struct(F.least(F.col("_pane") + F.lit(slide_us), begin + F.lit(day)).alias("t"), (-F.col("_n")).alias("d"))
+    changes = (
+        counted.withColumn("_day", F.explode(days))
+        .select(*keys, "_day", F.explode(F.array(added, taken)).alias("_change"))
+        .select(*keys, "_day", F.col("_change.t").alias("_t"), F.col("_change.d").alias("_d"))
+    )
+    # The windows are many more than the changes, and what follows may sort them: many small parts, which are not merged.
+    parts = PARTS_PER_PARTITION * int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = Window.partitionBy(*keys, "_day").orderBy("_t")
+    stretches = (
+        changes.repartition(parts, *keys, "_day")
+        .select(*keys, "_t", F.sum("_d").over(in_order).alias(count_name), F.lead("_t").over(in_order).alias("_next"))
+        # of changes at the same time, the last one has the next time
+        .where((F.col(count_name) > 0) & (F.col("_next") > F.col("_t")))
+    )
+    starts = F.sequence(F.col("_t"), F.col("_next") - F.lit(slide_us), F.lit(slide_us))
+    return stretches.select(F.explode(starts).alias("_start"), *keys, count_name).select(
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
+        *keys,
+        count_name,
+    )
+
+
 def _windows_from_spans(grouped: DataFrame, keys: Sequence[str], slide_us: int, size_us: int, count_name: str) -> DataFrame:
     """Window counts from groups that add ``_n`` to the starts ``[_first, _pane]``.
 

@@ -1,8 +1,12 @@
 """Boundary cases of the job rules, on tables built by the tests."""
 
+from collections import Counter
+
 import pandas as pd
+import pytest
 
 from clickflow.functions.hashing import bitmap_offset
+from clickflow.operators.windows import sliding_counts
 from clickflow.plans import ads, feeds, leaderboards, logins, orders, streams
 from tests.tables import at, secs, write_tables
 
@@ -280,8 +284,6 @@ def test_bursts_fold_across_batches(spark, tmp_path):
 
 
 def test_pane_counts_across_days(spark):
-    from clickflow.operators.windows import sliding_counts
-
     # Made-up clicks spread over three days, with quiet stretches longer than a window.
     rows = [(k % 3 if k % 7 else None, at(k * 4111 % (3 * 86400)).to_pydatetime()) for k in range(400)]
     df = spark.createDataFrame(rows, "province long, ts timestamp")
@@ -292,6 +294,29 @@ def test_pane_counts_across_days(spark):
         assert fast.exceptAll(direct).count() == 0 and direct.exceptAll(fast).count() == 0
 
 
+@pytest.mark.parametrize(("size", "slide"), [(3600, 300), (2100, 700), (172800, 86400), (60, 60)])
+def test_window_counts_of_few_slides_match_a_count_by_hand(spark, size, slide):
+    # Made-up views around two midnights, some at the same time.
+    rows = [(k % 3 if k % 7 else None, at(86000 + k * k * 37 % 90000).to_pydatetime()) for k in range(300)]
+    epoch, expected = int(at(0).timestamp()), Counter()
+    for item, ts in rows:
+        second = int(secs(ts))
+        for start in range(second - (epoch + second) % slide - size + slide, second + 1, slide):
+            expected[start, start + size, item] += 1
+    counted = sliding_counts(spark.createDataFrame(rows, "item_id long, ts timestamp"), "ts", size, slide, ["item_id"], "n")
+    got = counted.collect()
+    assert len(got) == len(expected) and {(secs(r.window_start), secs(r.window_end), r.item_id): r.n for r in got} == expected
+
+
+def test_windows_are_not_held_in_memory_once_counted(spark, capsys):
+    views = spark.createDataFrame([(1, at(0).to_pydatetime())], "item_id long, ts timestamp")
+    sliding_counts(views, "ts", 3600, 300, ["item_id"], "n").explain()
+    plan = capsys.readouterr().out
+    # The upper part of the plan, from the windows on, only passes rows on.
+    spread = plan[: plan.index("Generate")]
+    assert "Aggregate" not in spread and "Exchange" not in spread and "Sort" not in spread
+
+
 def test_null_user_across_scan_buckets(spark, tmp_path):
     # Made-up logins of a user with no id: two fails on either side of an hour boundary, where the
     # per-key scans hand over from one time bucket to the next.
