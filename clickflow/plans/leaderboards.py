@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.events import is_view
-from clickflow.operators.ranking import leaderboard_report, top_n_per_window
+from clickflow.operators.ranking import leaderboard_report, top_n_per_sliding_window
 from clickflow.operators.windows import sliding_counts
 from clickflow.session import use_utc
 from clickflow.sources.tables import read_table
@@ -35,7 +35,7 @@ def item_view_counts_of(behavior: DataFrame, size_s: int = ITEM_WINDOW_S, slide_
 
 def hot_items_of(behavior: DataFrame, n: int = ITEM_TOP_N, size_s: int = ITEM_WINDOW_S, slide_s: int = ITEM_SLIDE_S) -> DataFrame:
     counts = item_view_counts_of(behavior, size_s, slide_s)
-    return top_n_per_window(counts, "item_id", "view_count", n).select(
+    return top_n_per_sliding_window(counts, "item_id", "view_count", n).select(
         "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "item_id", "view_count"
     )
 
@@ -47,7 +47,7 @@ def url_view_counts_of(requests: DataFrame, size_s: int = URL_WINDOW_S, slide_s:
 
 def hot_urls_of(requests: DataFrame, n: int = URL_TOP_N, size_s: int = URL_WINDOW_S, slide_s: int = URL_SLIDE_S) -> DataFrame:
     counts = url_view_counts_of(requests, size_s, slide_s)
-    return top_n_per_window(counts, "url", "view_count", n).select(
+    return top_n_per_sliding_window(counts, "url", "view_count", n).select(
         "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "url", "view_count"
     )
 

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from clickflow.functions.hashing import bitmap_offset
+from clickflow.operators import ranking
 from clickflow.operators.windows import sliding_counts
 from clickflow.plans import ads, feeds, leaderboards, logins, orders, streams
 from tests.tables import at, secs, write_tables
@@ -317,6 +318,25 @@ def test_windows_are_not_held_in_memory_once_counted(spark, capsys):
     assert "Aggregate" not in spread and "Exchange" not in spread and "Sort" not in spread
 
 
+def test_a_task_passes_on_only_the_best_of_each_window(spark, monkeypatch):
+    # Made-up counts with many ties and some items without an id, read in one task and compared a few at a time.
+    monkeypatch.setattr(ranking, "ROWS_AT_ONCE", 100)
+    rows = [(at(300 * (k % 7)).to_pydatetime(), k // 7 if k % 11 else None, k * k % 13) for k in range(7000)]
+    counts = spark.createDataFrame(rows, "window_start timestamp, item_id long, n long").coalesce(1)
+    best = ranking.best_of_tasks(counts, "item_id", "n", 3)
+    assert best.count() == 7 * 3
+    ranked, direct = ranking.top_n_per_sliding_window(counts, "item_id", "n", 3), ranking.top_n_per_window(counts, "item_id", "n", 3)
+    assert sorted(map(str, ranked.collect())) == sorted(map(str, direct.collect()))
+
+
+def test_leaderboards_sort_only_the_best_of_each_task(spark, tmp_path, capsys):
+    leaderboards.hot_items_viewed(spark, write_tables(tmp_path, behavior_log=[(1, 1, 1, "pv", at(0))])).explain()
+    plan = capsys.readouterr().out
+    # The upper part of the plan, from the windows on.
+    above = plan[: plan.index("Generate")]
+    assert "MapInArrow" in above and "Sort" not in above[above.index("MapInArrow") :]
+
+
 def test_null_user_across_scan_buckets(spark, tmp_path):
     # Made-up logins of a user with no id: two fails on either side of an hour boundary, where the
     # per-key scans hand over from one time bucket to the next.
