@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.events import is_purchase
-from clickflow.operators.ranking import top_n_per_window
+from clickflow.operators.ranking import top_n_per_sliding_window
 from clickflow.operators.windows import sliding_counts
 from clickflow.session import use_utc
 from clickflow.sinks.export import action_messages_json, behavior_csv_lines
@@ -64,7 +64,7 @@ def export_behavior_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items_bought_of(actions: DataFrame, n: int = PURCHASE_TOP_N) -> DataFrame:
     buys = actions.where(is_purchase("behavior")).select("item_id", "ts")
     counts = sliding_counts(buys, "ts", PURCHASE_WINDOW_S, PURCHASE_SLIDE_S, ["item_id"], "buy_count")
-    return top_n_per_window(counts, "item_id", "buy_count", n).select(
+    return top_n_per_sliding_window(counts, "item_id", "buy_count", n).select(
         "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "item_id", "buy_count"
     )
 
