@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.llm.frames import shuffle_partitions
+from clickflow.llm.frames import shuffle_partitions, tidily
+from clickflow.llm.text import gathered
 
 
 def bucket_bits(spark: SparkSession) -> int:
@@ -34,7 +35,7 @@ def packed(keys: np.ndarray, bits: int, *columns: np.ndarray | tuple[np.ndarray,
             sizes = column[1][order]
             ends = np.cumsum(sizes)
             begin = (np.cumsum(column[1]) - column[1])[order]
-            values = column[0][np.repeat(begin - (ends - sizes), sizes) + np.arange(len(column[0]))]
+            values = gathered(column[0], begin, sizes)
             edges = np.concatenate([[0], ends])[np.append(first, len(order))]
         else:
             values = column[0]
@@ -53,7 +54,7 @@ def by_bucket(sent: DataFrame, reply: Callable[[int, pa.Table], pa.Table], schem
     """What `reply` makes of all rows sent to one bucket."""
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return reply(key[0].as_py(), table)
+        return tidily(reply, key[0].as_py(), table)
 
     return sent.groupBy("bucket").applyInArrow(run, schema)
 

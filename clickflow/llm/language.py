@@ -10,13 +10,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.frames import durable, small, with_arrow_columns, without_rows
+from clickflow.llm.frames import durable, map_batches, small, with_arrow_columns, without_rows
 from clickflow.llm.text import LOWER, slices, utf8
 from clickflow.sources.tables import read_table
 
 #: Trigrams of bytes are counted in 2 to this power buckets.
 BITS = 13
 
+#: Bytes of text whose trigrams are in memory together; a longer document is handled alone.
+SLICE_BYTES = 1 << 18
+
 #: A text counts as this many independent trigrams at most, since neighbouring trigrams overlap.
 EVIDENCE = 60.0
 
@@ -58,10 +61,10 @@ class TextModel:
         """Log likelihood of each text in each language, as EVIDENCE trigrams at most, and the number of trigrams."""
         data, offsets = utf8(texts)
         sums, sizes = [np.zeros((0, len(self.languages)))], [np.zeros(0, dtype=np.int64)]
-        for a, b in slices(offsets):
+        for a, b in slices(offsets, SLICE_BYTES):
             buckets, counts = _trigrams(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             ends = np.cumsum(counts)
-            columns = [np.concatenate([[0.0], np.cumsum(column[buckets], dtype=np.float64)]) for column in self.table.T]
+            columns = (np.concatenate([[0.0], np.cumsum(column[buckets], dtype=np.float64)]) for column in self.table.T)
             total = np.stack([c[ends] - c[ends - counts] for c in columns], axis=1)
             sums.append(total * np.minimum(1.0, EVIDENCE / np.maximum(counts, 1))[:, None])
             sizes.append(counts)
@@ -77,7 +80,7 @@ def fit_text_model(documents: DataFrame, declared: str = "lang", text: str = "te
             code = np.asarray(languages.indices.fill_null(-1))
             data, offsets = utf8(batch[text])
             totals = np.zeros((len(languages.dictionary), 1 << BITS), dtype=np.int64)
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, SLICE_BYTES):
                 buckets, counts = _trigrams(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 of = np.repeat(code[a:b], counts)
                 flat = (of * (1 << BITS) + buckets)[of >= 0]
@@ -87,7 +90,7 @@ def fit_text_model(documents: DataFrame, declared: str = "lang", text: str = "te
             yield pa.RecordBatch.from_arrays([names, pa.array(bucket), pa.array(totals[row, bucket])], names=["language", "bucket", "n"])
 
     declaring = documents.where(F.col(declared).isNotNull()).select(declared, text)
-    counts = declaring.mapInArrow(count, "language string, bucket long, n long")
+    counts = map_batches(declaring, count, "language string, bucket long, n long")
     counts = durable(counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")))
     enough = counts.groupBy("language").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_TRIGRAMS)
     languages = sorted(r["language"] for r in enough.collect())

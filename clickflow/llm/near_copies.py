@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.buckets import bucket_bits, by_bucket, concatenated, packed, pieces, unpacked
 from clickflow.llm.components import connected_components
-from clickflow.llm.frames import durable, shuffle_partitions, small, without_rows
+from clickflow.llm.frames import durable, map_batches, shuffle_partitions, small, without_rows
 from clickflow.llm.text import LOWER, SPACED, mix, run_hashes, shingle_hashes, slices, utf8, word_bounds
 from clickflow.sources.tables import read_table
 
@@ -145,7 +145,7 @@ def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
         whole = (np.uint64(bucket) << np.uint64(32)) + tokens[own].astype(np.uint64)
         return pa.table({"token": whole.view(np.int64), "n": n[own].astype(np.int64)})
 
-    sent = documents.select("text").mapInArrow(send, "bucket long, tokens binary")
+    sent = map_batches(documents.select("text"), send, "bucket long, tokens binary")
     counted = by_bucket(sent, count, "token long, n long")
     most = counted.orderBy(F.desc("n"), "token").limit(MAX_FREQUENT).select("token").toPandas()["token"]
     return np.sort(most.to_numpy(dtype=np.int64).view(np.uint64))
@@ -185,7 +185,7 @@ def candidate_groups(documents: DataFrame, size: int, share: int) -> DataFrame:
         own = np.repeat(kept & (n > 1), n)
         return pa.table({"group": np.repeat(members, n)[own].view(np.int64), "members": np.repeat(n, n)[own], "node": nodes[own].view(np.int64)})
 
-    sent = documents.select("text").mapInArrow(send, "bucket long, keys binary, nodes binary")
+    sent = map_batches(documents.select("text"), send, "bucket long, keys binary, nodes binary")
     return by_bucket(sent, group, "group long, members long, node long").distinct()
 
 
@@ -255,7 +255,7 @@ def _without_unlike(pairs: DataFrame, long_marks: DataFrame, share: int) -> Data
             yield batch.select(["a", "b"]).filter(pa.array(100 * both < share * (n - both)))
 
     left = long_marks.toDF("a", "n", "x").join(small(pairs.select("a", "b"), pairs.count(), SELECTED_ROWS), "a")
-    unlike = left.join(long_marks.toDF("b", "m", "y"), "b").mapInArrow(compare, "a long, b long")
+    unlike = map_batches(left.join(long_marks.toDF("b", "m", "y"), "b"), compare, "a long, b long")
     return pairs.join(unlike, ["a", "b"], "left_anti")
 
 
@@ -284,7 +284,7 @@ def _linked(pairs: DataFrame, of_a: DataFrame, of_b: DataFrame, share: int) -> D
     left = of_a.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     right = of_b.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
     near = left.join(small(pairs, pairs.count(), SELECTED_ROWS), "a")
-    return near.join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return map_batches(near.join(right, "b").select("a", "b", "x", "y"), compare, "a long, b long")
 
 
 def near_copy_groups(documents: DataFrame, size: int, share: int) -> DataFrame:
@@ -313,7 +313,7 @@ def near_copy_groups(documents: DataFrame, size: int, share: int) -> DataFrame:
 
     spark = documents.sparkSession
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    described = durable(documents.select("doc_id", "text", F.xxhash64("text").alias("content")).mapInArrow(describe, f"doc_id {id_type}, content long, node long, n_shingles long, mark binary, long_mark binary"))
+    described = durable(map_batches(documents.select("doc_id", "text", F.xxhash64("text").alias("content")), describe, f"doc_id {id_type}, content long, node long, n_shingles long, mark binary, long_mark binary"))
     long_marks = durable(described.where("long_mark IS NOT NULL").select("node", "n_shingles", "long_mark").dropDuplicates(["node"]))
     marks = described.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.first("mark").alias("mark"), F.min("doc_id").alias("doc_id"))
     members = durable(candidate_groups(documents, size, share).join(marks, "node"))
@@ -321,7 +321,7 @@ def near_copy_groups(documents: DataFrame, size: int, share: int) -> DataFrame:
     def sets(nodes: DataFrame) -> DataFrame:
         nodes = durable(nodes.toDF("node", "doc_id").distinct())
         texts = documents.select("doc_id", "text").join(small(nodes, nodes.count(), SELECTED_ROWS), "doc_id")
-        return texts.select("node", "text").mapInArrow(tokens, "node long, tokens binary")
+        return map_batches(texts.select("node", "text"), tokens, "node long, tokens binary")
 
     def verified(pairs: DataFrame) -> DataFrame:
         # Many sets are compared with the same few, so the ends are read apart: the second ones are few.

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.llm.buckets import by_bucket, packed, unpacked
+from clickflow.llm.frames import tidily
 from clickflow.llm.shards import Layout
 from clickflow.llm.suffixes import sort_suffixes
-from clickflow.llm.text import byte_sums, mix, utf8
+from clickflow.llm.text import byte_sums, gathered, mix, utf8
 from clickflow.sources.tables import read_table
 
 #: Bytes of an anchor. Of the anchors inside a passage, the one with the least hash represents it.
 ANCHOR = 24
 
-_CHUNK = 1 << 20
+#: Positions whose hashes are in memory together; each takes about 100 bytes.
+_CHUNK = 1 << 18
 _PLACE = np.uint64((1 << 21) - 1)
 
 
@@ -136,8 +138,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
         if len(own):
             own = own[_firsts(found.content[own], ids[own])[0]]
         sizes = (found.last - found.first)[own] + length
-        at = np.repeat(found.first[own] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        buckets, columns = packed(found.anchor[own], bits, found.content[own], ids[own], sizes.astype(place_type), (data[at], sizes))
+        buckets, columns = packed(found.anchor[own], bits, found.content[own], ids[own], sizes.astype(place_type), (gathered(data, found.first[own], sizes), sizes))
         *columns, texts = columns[1:]
         small = pa.array([pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in texts], pa.binary())
         return pa.table([pa.array(buckets), pa.array(np.full(len(buckets), left["__shard"][0].as_py())), *columns, small, pc.binary_length(texts).cast(pa.int64())], names=names)
@@ -192,7 +193,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
             at = found.first[order[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]]
             np.add.at(change, at + np.repeat(first, n), 1)
             np.add.at(change, at + np.repeat(last, n) + length, -1)
-        gone = np.cumsum(change)[: len(data)] > 0
+        gone = np.cumsum(change, out=change)[: len(data)] > 0
         known = left["doc_id"].is_valid().to_numpy()
         rows, every, at = np.cumsum(known) - 1, left["text"], 0
         kept, counts = [], []
@@ -208,12 +209,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
         counts = np.array(counts, dtype=np.int64).reshape(-1, 3)
         return pa.table([*(left[c] for c in rest), pa.array(kept, pa.binary()), *(pa.array(c) for c in counts.T)], names=[*rest, *added.names])
 
-    held = placed.groupBy("__shard").applyInArrow(anchors, "bucket long, shard long, anchors binary")
+    held = placed.groupBy("__shard").applyInArrow(lambda table: tidily(anchors, table), "bucket long, shard long, anchors binary")
     wanted = by_bucket(held, shared, "bucket long, shard long, anchors binary")
-    sent = placed.groupBy("__shard").cogroup(wanted.groupBy("shard")).applyInArrow(texts, "bucket long, shard long, contents binary, ids binary, sizes binary, texts binary, n_bytes long")
+    sent = placed.groupBy("__shard").cogroup(wanted.groupBy("shard")).applyInArrow(lambda left, right: tidily(texts, left, right), "bucket long, shard long, contents binary, ids binary, sizes binary, texts binary, n_bytes long")
     found = by_bucket(sent, repeated, "shard long, contents binary, first binary, last binary")
     schema = T.StructType([*(documents.schema[c] for c in rest), *added.fields])
-    return placed.groupBy("__shard").cogroup(found.groupBy("shard")).applyInArrow(cut, schema)
+    return placed.groupBy("__shard").cogroup(found.groupBy("shard")).applyInArrow(lambda left, right: tidily(cut, left, right), schema)
 
 
 def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
