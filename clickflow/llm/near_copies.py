@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.buckets import bucket_bits, by_bucket, concatenated, packed, pieces, unpacked
 from clickflow.llm.components import connected_components
-from clickflow.llm.frames import durable, map_batches, shuffle_partitions, small, without_rows
+from clickflow.llm.frames import counted, durable, map_batches, shuffle_partitions, shuffles_released, small, without_rows
 from clickflow.llm.text import LOWER, SPACED, mix, run_hashes, shingle_hashes, slices, utf8, word_bounds
 from clickflow.sources.tables import read_table
 
@@ -146,8 +146,9 @@ def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
         return pa.table({"token": whole.view(np.int64), "n": n[own].astype(np.int64)})
 
     sent = map_batches(documents.select("text"), send, "bucket long, tokens binary")
-    counted = by_bucket(sent, count, "token long, n long")
-    most = counted.orderBy(F.desc("n"), "token").limit(MAX_FREQUENT).select("token").toPandas()["token"]
+    numbers = by_bucket(sent, count, "token long, n long")
+    with shuffles_released(documents.sparkSession):
+        most = numbers.orderBy(F.desc("n"), "token").limit(MAX_FREQUENT).select("token").toPandas()["token"]
     return np.sort(most.to_numpy(dtype=np.int64).view(np.uint64))
 
 
@@ -244,7 +245,7 @@ def _proposed(members: DataFrame, share: int, most: int) -> DataFrame:
     return by_bucket(dealt, propose, f"group long, more boolean, a long, b long, of_a {id_type}, of_b {id_type}")
 
 
-def _without_unlike(pairs: DataFrame, long_marks: DataFrame, share: int) -> DataFrame:
+def _without_unlike(pairs: DataFrame, rows: int, long_marks: DataFrame, share: int) -> DataFrame:
     """The pairs without those of large sets whose long marks differ in too many bits for the share."""
 
     def compare(batches):
@@ -254,7 +255,7 @@ def _without_unlike(pairs: DataFrame, long_marks: DataFrame, share: int) -> Data
             both = (n - np.array(differ, dtype=np.int64)) // 2
             yield batch.select(["a", "b"]).filter(pa.array(100 * both < share * (n - both)))
 
-    left = long_marks.toDF("a", "n", "x").join(small(pairs.select("a", "b"), pairs.count(), SELECTED_ROWS), "a")
+    left = long_marks.toDF("a", "n", "x").join(small(pairs.select("a", "b"), rows, SELECTED_ROWS), "a")
     unlike = map_batches(left.join(long_marks.toDF("b", "m", "y"), "b"), compare, "a long, b long")
     return pairs.join(unlike, ["a", "b"], "left_anti")
 
@@ -269,7 +270,7 @@ def _from_bytes(value: pa.Scalar) -> np.ndarray:
     return np.pad(raw, ((0, 0), (0, 3))).view("<u8").ravel()
 
 
-def _linked(pairs: DataFrame, of_a: DataFrame, of_b: DataFrame, share: int) -> DataFrame:
+def _linked(pairs: DataFrame, rows: int, of_a: DataFrame, of_b: DataFrame, share: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough; of_a and of_b hold the sets of either end."""
 
     def compare(batches):
@@ -283,7 +284,7 @@ def _linked(pairs: DataFrame, of_a: DataFrame, of_b: DataFrame, share: int) -> D
 
     left = of_a.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     right = of_b.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
-    near = left.join(small(pairs, pairs.count(), SELECTED_ROWS), "a")
+    near = left.join(small(pairs, rows, SELECTED_ROWS), "a")
     return map_batches(near.join(right, "b").select("a", "b", "x", "y"), compare, "a long, b long")
 
 
@@ -319,19 +320,19 @@ def near_copy_groups(documents: DataFrame, size: int, share: int) -> DataFrame:
     members = durable(candidate_groups(documents, size, share).join(marks, "node"))
 
     def sets(nodes: DataFrame) -> DataFrame:
-        nodes = durable(nodes.toDF("node", "doc_id").distinct())
-        texts = documents.select("doc_id", "text").join(small(nodes, nodes.count(), SELECTED_ROWS), "doc_id")
+        nodes, rows = counted(nodes.toDF("node", "doc_id").distinct())
+        texts = documents.select("doc_id", "text").join(small(nodes, rows, SELECTED_ROWS), "doc_id")
         return map_batches(texts.select("node", "text"), tokens, "node long, tokens binary")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame, rows: int) -> DataFrame:
         # Many sets are compared with the same few, so the ends are read apart: the second ones are few.
-        return _linked(pairs.select("a", "b"), sets(pairs.select("a", "of_a")), sets(pairs.select("b", "of_b")), share)
+        return _linked(pairs.select("a", "b"), rows, sets(pairs.select("a", "of_a")), sets(pairs.select("b", "of_b")), share)
 
     labels, most = spark.createDataFrame([], "node long, component long"), 1
     while True:
         labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-        proposed = durable(_proposed(labelled, share, most))
-        if proposed.isEmpty():
+        proposed, rows = counted(_proposed(labelled, share, most))
+        if not rows:
             break
         known = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
         if most == 1:
@@ -340,7 +341,8 @@ def near_copy_groups(documents: DataFrame, size: int, share: int) -> DataFrame:
             pairs, again = proposed.groupBy("a").agg(F.first("of_a").alias("of_a"), first).select("a", "of_a", "first.*"), proposed
         else:
             pairs, again = proposed.select("a", "of_a", "b", "of_b").distinct(), proposed.where("more")
-        labels = connected_components(known.unionByName(verified(durable(_without_unlike(durable(pairs), long_marks, share)))))
+        links = verified(*counted(_without_unlike(*counted(pairs), long_marks, share)))
+        labels = connected_components(known.unionByName(links))
         again = again.select("group").distinct()
         members, most = durable(members.join(again, "group", "left_semi")), 16 * most
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
