@@ -8,7 +8,8 @@ A sliding window of ``size`` and ``slide`` puts every row into
 times before aggregating, which costs 720 copies of every ad click for a
 1-hour window sliding by 5 seconds.  The counts are therefore built
 from *panes* (Li et al., "No Pane, No Gain", SIGMOD Record 2005): rows are
-first counted per slide-sized pane and key with map-side partial aggregation.
+first counted per slide-sized pane and key, with map-side partial aggregation where
+the fan-out is large and keys are few.
 The pane counts are then turned into window counts with a difference array
 over window starts (see ``_windows_from_spans``, and ``_windows_in_order`` for small
 fan-outs, where keys are many and each has few panes), so no pane is copied into
@@ -111,9 +112,14 @@ def sliding_counts(
     size_us = size_s * MICROS_PER_SECOND
     extra = [F.col(min_end).alias("_min_end")] if min_end else []
     base = df.select(col_of(ts).alias("_ts"), *keys, *extra)
-    pane = _floor_to(micros("_ts"), slide_us)
+    base = base.select(_floor_to(micros("_ts"), slide_us).alias("_pane"), *keys, *(["_min_end"] if min_end else []))
+    pane = F.col("_pane")
+    if keys and not use_panes:
+        # Many keys have few rows in a pane. Counts within each part of the input would be nearly as many as its rows, all in
+        # the memory of one task; so the rows are dealt out before they are counted.
+        base = base.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "_pane")
     if not use_panes and not min_end:
-        counted = base.groupBy(pane.alias("_pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+        counted = base.groupBy("_pane", *keys).agg(F.count(F.lit(1)).alias("_n"))
         return _windows_in_order(counted, keys, slide_us, size_us, count_name)
     first_start = pane - F.lit(size_us - slide_us)
     if min_end:
@@ -121,8 +127,7 @@ def sliding_counts(
         admitted = _floor_to(F.col("_min_end") - F.lit(size_us), slide_us) + F.lit(slide_us)
         first_start = F.greatest(first_start, F.coalesce(admitted, first_start))
     grouped = (
-        base.withColumn("_pane", pane)
-        .withColumn("_first", first_start)
+        base.withColumn("_first", first_start)
         .where(F.col("_first") <= F.col("_pane"))
         .groupBy("_pane", "_first", *keys)
         .agg(F.count(F.lit(1)).alias("_n"))

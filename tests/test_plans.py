@@ -83,3 +83,9 @@ def test_wide_windows_do_not_fan_out_rows(spark, sf_small):
     # a 720-way sliding window must not expand raw rows 720 times
     plan = plan_of(ads.ad_clicks_by_province(spark, sf_small))
     assert "Expand" not in plan
+
+
+def test_views_are_dealt_out_before_a_task_counts_them(spark):
+    views = spark.range(1000).selectExpr("id % 300 AS item_id", "'pv' AS behavior", "timestamp_seconds(id * 7) AS ts")
+    plan = leaderboards.item_view_counts_of(views)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
