@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.llm.frames import shuffle_partitions, tidily
-from clickflow.llm.text import gathered
 
 
 def bucket_bits(spark: SparkSession) -> int:
@@ -17,29 +16,18 @@ def bucket_bits(spark: SparkSession) -> int:
     return max(4, (2 * shuffle_partitions(spark) - 1).bit_length())
 
 
-def packed(keys: np.ndarray, bits: int, *columns: np.ndarray | tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, list[pa.Array]]:
+def packed(keys: np.ndarray, bits: int, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     """Rows for the buckets that the top bits of the 64-bit keys name: the buckets, and each column's values as bytes.
 
-    The first column holds the next 32 bits of the keys; the others are given. A column of strings is given as
-    all their bytes and the length of each.
+    The first column holds the next 32 bits of the keys; the others are given.
     """
     order = np.argsort(keys, kind="stable")
     bucket = (keys[order] >> np.uint64(64 - bits)).astype(np.int64)
     low = (keys[order] >> np.uint64(32 - bits)).astype(np.uint32)
     first = np.flatnonzero(np.diff(bucket, prepend=-1))
     out = []
-    for column in ((low,), *columns):
-        if isinstance(column, np.ndarray):
-            column = (column[order],)
-        if len(column) == 2:
-            sizes = column[1][order]
-            ends = np.cumsum(sizes)
-            begin = (np.cumsum(column[1]) - column[1])[order]
-            values = gathered(column[0], begin, sizes)
-            edges = np.concatenate([[0], ends])[np.append(first, len(order))]
-        else:
-            values = column[0]
-            edges = np.append(first, len(values)).astype(np.int64) * values.itemsize
+    for values in (low, *(column[order] for column in columns)):
+        edges = np.append(first, len(values)).astype(np.int64) * values.itemsize
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(values))]
         out.append(pa.Array.from_buffers(pa.large_binary(), len(first), buffers).cast(pa.binary()))
     return bucket[first], out

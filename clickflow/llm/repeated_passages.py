@@ -15,14 +15,20 @@ from clickflow.llm.buckets import by_bucket, packed, unpacked
 from clickflow.llm.frames import tidily
 from clickflow.llm.shards import Layout
 from clickflow.llm.suffixes import sort_suffixes
-from clickflow.llm.text import byte_sums, gathered, mix, utf8
+from clickflow.llm.text import byte_sums, gathered, mix, slices, utf8
 from clickflow.sources.tables import read_table
 
 #: Bytes of an anchor. Of the anchors inside a passage, the one with the least hash represents it.
 ANCHOR = 24
 
-#: Positions whose hashes are in memory together; each takes about 100 bytes.
-_CHUNK = 1 << 18
+#: Positions whose hashes or suffixes are in memory together; each takes about 100 bytes.
+_CHUNK = 1 << 17
+
+#: Text of a shard. Spark and the Python worker each hold a few times as much.
+_SHARD_BYTES = 4 << 20
+
+#: Bytes of text that a task returns at once.
+_REPLY_BYTES = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
 
 
@@ -69,12 +75,16 @@ class Stretches:
             parts.append((first + begin, last + begin, mix(hashes[anchor[first]]), content))
         if not parts:
             return cls(*(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.uint64)))
-        return cls(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        columns = list(zip(*parts, strict=True))
+        parts.clear()
+        return cls(*(np.concatenate(columns.pop(0)) for _ in range(4)))
 
 
 def _opened(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, Stretches, np.ndarray]:
     """The bytes and offsets of the texts that have an id, their stretches, and the id of each stretch."""
-    known = table.select(["doc_id", "text"]).filter(table["doc_id"].is_valid())
+    known = table.select(["doc_id", "text"])
+    if known["doc_id"].null_count:
+        known = known.filter(known["doc_id"].is_valid())
     data, offsets = utf8(known["text"])
     found = Stretches.of(data, offsets, length)
     ids = known["doc_id"].cast(pa.int64()).to_numpy()
@@ -90,6 +100,35 @@ def _firsts(content: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order[new], least
 
 
+def _repeated_runs(text: np.ndarray, begin: np.ndarray, n: np.ndarray, ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of passages that also start in a stretch with a smaller id: the stretch, and the run's first and last place in it.
+
+    The n passages of each stretch begin at `begin` in the text.
+    """
+    sizes = n + length - 1
+    of = np.repeat(np.arange(len(n)), n)
+    place = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+    order, new = sort_suffixes(gathered(text, begin, sizes), (np.cumsum(sizes) - sizes)[of] + place, length)
+    own = ids[of]
+    earliest = np.minimum.reduceat(own[order], np.flatnonzero(new))
+    earlier = np.zeros(len(of), dtype=bool)
+    earlier[order] = earliest[np.cumsum(new) - 1] < own[order]
+    first = np.flatnonzero(earlier & ~(np.append(False, earlier[:-1]) & (place > 0)))
+    last = np.flatnonzero(earlier & ~(np.append(earlier[1:], False) & np.append(place[1:] > 0, False)))
+    return of[first], place[first], place[last]
+
+
+def _covered(first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of `size` positions lies in one of the ranges from `first` up to `end`."""
+    order = np.argsort(first, kind="stable")
+    first, end = first[order], np.maximum.accumulate(end[order])
+    apart = first[1:] > end[:-1]
+    change = np.zeros(size + 1, dtype=np.int8)
+    change[first[np.append(True, apart)[: len(first)]]] = 1
+    change[end[np.append(apart, True)[: len(end)]]] = -1
+    return np.cumsum(change, dtype=np.int8, out=change)[:size].view(bool)
+
+
 def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     """Cut from each text every byte of a passage of `length` bytes that also starts in a document with a smaller doc_id.
 
@@ -106,7 +145,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
         raise ValueError(f"length must be at least {ANCHOR}")
     if not isinstance(documents.schema["doc_id"].dataType, T.IntegralType):
         raise TypeError("doc_id must be a whole number")
-    layout, place_type = Layout.of(documents), np.min_scalar_type(2 * length)
+    layout, place_type = Layout.of(documents, _SHARD_BYTES), np.min_scalar_type(2 * length)
     bits = layout.bits
     added = T.StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")
     rest = [c for c in documents.columns if c not in added.names]
@@ -127,9 +166,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
         return pa.table([table["bucket"], table["shard"], pa.array(held, pa.binary())], names=["bucket", "shard", "anchors"]).filter(pa.array([bool(x) for x in held]))
 
     def texts(left: pa.Table, right: pa.Table) -> pa.Table:
-        names = ["bucket", "shard", "contents", "ids", "sizes", "texts", "n_bytes"]
+        names = ["bucket", "shard", "parts", "contents", "ids", "sizes", "texts"]
         if not left.num_rows:
-            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), *[pa.binary()] * 4, pa.int64())], names=names)
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), *[pa.binary()] * 5)], names=names)
         data, _, found, ids = _opened(left, length)
         wanted = [np.frombuffer(x.as_buffer(), dtype=np.uint32).astype(np.uint64) + (np.uint64(b.as_py()) << np.uint64(32)) for b, x in zip(right["bucket"], right["anchors"], strict=True)]
         elsewhere = np.isin(found.anchor >> np.uint64(32 - bits), np.concatenate([np.zeros(0, dtype=np.uint64), *wanted]))
@@ -137,39 +176,48 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
         own = np.flatnonzero(elsewhere | (n[place] > 1))
         if len(own):
             own = own[_firsts(found.content[own], ids[own])[0]]
-        sizes = (found.last - found.first)[own] + length
-        buckets, columns = packed(found.anchor[own], bits, found.content[own], ids[own], sizes.astype(place_type), (gathered(data, found.first[own], sizes), sizes))
-        *columns, texts = columns[1:]
-        small = pa.array([pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in texts], pa.binary())
-        return pa.table([pa.array(buckets), pa.array(np.full(len(buckets), left["__shard"][0].as_py())), *columns, small, pc.binary_length(texts).cast(pa.int64())], names=names)
+        own = own[np.argsort(found.anchor[own], kind="stable")]
+        anchor, first, sizes = found.anchor[own], found.first[own], (found.last - found.first)[own] + length
+        part = (anchor >> np.uint64(56 - bits)).astype(np.uint8)
+        buckets, columns = packed(anchor, bits, part, found.content[own], ids[own], sizes.astype(place_type))
+        edges = np.cumsum([0, *(len(x.as_buffer()) for x in columns[1])])
+        small = [pa.compress(gathered(data, first[a:b], sizes[a:b]), "zstd", asbytes=True) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        return pa.table([pa.array(buckets), pa.array(np.full(len(buckets), left["__shard"][0].as_py())), *columns[1:], pa.array(small, pa.binary())], names=names)
 
     def repeated(_: int, table: pa.Table) -> pa.Table:
-        contents, ids, sizes = (unpacked(table, c, t) for c, t in (("contents", np.uint64), ("ids", np.int64), ("sizes", place_type)))
-        shards = np.repeat(table["shard"].to_numpy(), [len(x.as_buffer()) // 8 for x in table["ids"]])
-        n = sizes.astype(np.int64) - length + 1
-        text = np.concatenate([np.zeros(0, dtype=np.uint8), *(np.frombuffer(pa.decompress(x.as_buffer(), size.as_py(), "zstd"), dtype=np.uint8) for x, size in zip(table["texts"], table["n_bytes"], strict=True))])
-        begin = np.cumsum(n + length - 1) - (n + length - 1)
-
-        # One copy of each content is sorted. All others lie in a later document than that copy.
+        parts, contents, ids, sizes = (unpacked(table, c, t) for c, t in (("parts", np.uint8), ("contents", np.uint64), ("ids", np.int64), ("sizes", place_type)))
+        counts = [len(x.as_buffer()) for x in table["parts"]]
+        shards = np.repeat(table["shard"].to_numpy(), counts)
+        sizes = sizes.astype(np.int64)
+        n = sizes - length + 1
+        begin = np.cumsum(sizes) - sizes
+        text, at = np.empty(sizes.sum(), dtype=np.uint8), 0
+        for x, size in zip(table["texts"], np.add.reduceat(sizes, np.cumsum([0, *counts[:-1]])), strict=True):
+            text[at : at + size] = np.frombuffer(pa.decompress(x.as_buffer(), int(size), "zstd"), dtype=np.uint8)
+            at += size
+
+        # One copy of each content is sorted. All others lie in a later document than that copy. Equal passages are in
+        # the same part, so parts are sorted apart.
         one, least = _firsts(contents, ids)
-        of = np.repeat(np.arange(len(one)), n[one])
-        place = np.arange(len(of)) - np.repeat(np.cumsum(n[one]) - n[one], n[one])
-        order, new = sort_suffixes(text, begin[one][of] + place, length)
-        own = ids[one][of]
-        earliest = np.minimum.reduceat(own[order], np.flatnonzero(new)) if len(order) else own
-        earlier = np.zeros(len(of), dtype=bool)
-        earlier[order] = earliest[np.cumsum(new) - 1] < own[order]
-        edges = np.flatnonzero(earlier & ~(np.append(False, earlier[:-1]) & (place > 0)))
-        ends = np.flatnonzero(earlier & ~(np.append(earlier[1:], False) & np.append(place[1:] > 0, False)))
+        one = one[np.argsort(parts[one], kind="stable")]
+        part = np.append(np.flatnonzero(np.diff(parts[one].astype(np.int64), prepend=-1)), len(one))
+        runs = []
+        for a, b in slices(np.append(0, np.cumsum(sizes[one]))[part], _CHUNK):
+            some = one[part[a] : part[b]]
+            of, *places = _repeated_runs(text, begin[some], n[some], ids[some], length)
+            runs.append((contents[some[of]], *places))
+        content, from_place, to_place = (np.concatenate(x) for x in zip(*runs, strict=True))
+        order = np.argsort(content, kind="stable")
+        content, from_place, to_place = content[order], from_place[order], to_place[order]
 
         first_of = np.flatnonzero(ids == least)
         first_of = first_of[np.argsort(contents[first_of], kind="stable")]
-        low, high = (np.searchsorted(contents[one][of[edges]], contents[first_of], side=s) for s in ("left", "right"))
+        low, high = (np.searchsorted(content, contents[first_of], side=s) for s in ("left", "right"))
         run = np.repeat(low, high - low) + np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
         later = np.flatnonzero(ids > least)
         stretch = np.concatenate([np.repeat(first_of, high - low), later])
-        first = np.concatenate([place[edges][run], np.zeros(len(later), dtype=np.int64)]).astype(place_type)
-        last = np.concatenate([place[ends][run], n[later] - 1]).astype(place_type)
+        first = np.concatenate([from_place[run], np.zeros(len(later), dtype=np.int64)]).astype(place_type)
+        last = np.concatenate([to_place[run], n[later] - 1]).astype(place_type)
 
         ranked = np.argsort(shards[stretch], kind="stable")
         to, at = np.unique(shards[stretch[ranked]], return_index=True)
@@ -179,39 +227,42 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         data, offsets, found, ids = _opened(left, length)
-        change = np.zeros(len(data) + length + 1, dtype=np.int32)
-        if len(ids):
-            later = ids > _firsts(found.content, ids)[1]
-            np.add.at(change, found.first[later], 1)
-            np.add.at(change, found.last[later] + length, -1)
+        later = ids > _firsts(found.content, ids)[1]
+        first, end = [found.first[later]], [found.last[later] + length]
         if len(ids) and right.num_rows:
             contents = unpacked(right, "contents", np.uint64)
-            first, last = (unpacked(right, c, place_type).astype(np.int64) for c in ("first", "last"))
             order = np.argsort(found.content, kind="stable")
             low, high = (np.searchsorted(found.content[order], contents, side=s) for s in ("left", "right"))
             n = high - low
             at = found.first[order[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]]
-            np.add.at(change, at + np.repeat(first, n), 1)
-            np.add.at(change, at + np.repeat(last, n) + length, -1)
-        gone = np.cumsum(change, out=change)[: len(data)] > 0
+            first.append(at + np.repeat(unpacked(right, "first", place_type), n))
+            end.append(at + np.repeat(unpacked(right, "last", place_type), n) + length)
+        del found, ids, later
+        gone = _covered(np.concatenate(first), np.concatenate(end), len(data))
         known = left["doc_id"].is_valid().to_numpy()
-        rows, every, at = np.cumsum(known) - 1, left["text"], 0
-        kept, counts = [], []
-        for k in range(left.num_rows):
-            if known[k]:
-                a, b = offsets[rows[k]], offsets[rows[k] + 1]
-                out, own = gone[a:b], data[a:b]
-                kept.append(own[~out].tobytes())
-                counts.append((b - a, out.sum(), (out & ~np.append(False, out[:-1])).sum()))
-            else:
-                kept.append((every[k].as_py() or "").encode())
-                counts.append((len(kept[-1]), 0, 0))
-        counts = np.array(counts, dtype=np.int64).reshape(-1, 3)
-        return pa.table([*(left[c] for c in rest), pa.array(kept, pa.binary()), *(pa.array(c) for c in counts.T)], names=[*rest, *added.names])
+        rows, every = np.cumsum(known) - 1, left["text"]
+
+        def reply(begin: int, to: int) -> pa.Table:
+            kept, counts = [], []
+            for k in range(begin, to):
+                if known[k]:
+                    a, b = offsets[rows[k]], offsets[rows[k] + 1]
+                    out = gone[a:b]
+                    kept.append(data[a:b][~out].tobytes())
+                    counts.append((b - a, out.sum(), (out & ~np.append(False, out[:-1])).sum()))
+                else:
+                    kept.append((every[k].as_py() or "").encode())
+                    counts.append((len(kept[-1]), 0, 0))
+            counts = np.array(counts, dtype=np.int64).reshape(-1, 3)
+            return pa.table([*(left[c].slice(begin, to - begin) for c in rest), pa.array(kept, pa.binary()), *(pa.array(c) for c in counts.T)], names=[*rest, *added.names])
+
+        # Spark takes in one portion after the other.
+        sizes = pc.fill_null(pc.binary_length(every), 0).to_numpy()
+        return pa.concat_tables([reply(a, b) for a, b in slices(np.append(0, np.cumsum(sizes, dtype=np.int64)), _REPLY_BYTES)] or [reply(0, 0)])
 
     held = placed.groupBy("__shard").applyInArrow(lambda table: tidily(anchors, table), "bucket long, shard long, anchors binary")
     wanted = by_bucket(held, shared, "bucket long, shard long, anchors binary")
-    sent = placed.groupBy("__shard").cogroup(wanted.groupBy("shard")).applyInArrow(lambda left, right: tidily(texts, left, right), "bucket long, shard long, contents binary, ids binary, sizes binary, texts binary, n_bytes long")
+    sent = placed.groupBy("__shard").cogroup(wanted.groupBy("shard")).applyInArrow(lambda left, right: tidily(texts, left, right), "bucket long, shard long, parts binary, contents binary, ids binary, sizes binary, texts binary")
     found = by_bucket(sent, repeated, "shard long, contents binary, first binary, last binary")
     schema = T.StructType([*(documents.schema[c] for c in rest), *added.fields])
     return placed.groupBy("__shard").cogroup(found.groupBy("shard")).applyInArrow(lambda left, right: tidily(cut, left, right), schema)

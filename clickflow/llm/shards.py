@@ -21,9 +21,9 @@ class Layout:
     bits: int
 
     @classmethod
-    def of(cls, documents: DataFrame) -> Layout:
+    def of(cls, documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> Layout:
         size = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-        return cls(size, size // SHARD_BYTES + 1, max(4, (size // BUCKET_BYTES).bit_length()))
+        return cls(size, size // shard_bytes + 1, max(4, (size // BUCKET_BYTES).bit_length()))
 
     def placed(self, documents: DataFrame) -> DataFrame:
         """The documents with their shard in __shard. It depends on doc_id and text alone, so a lost task gives it again."""
